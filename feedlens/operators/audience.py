@@ -148,3 +148,27 @@ def audience_breakdown(profiles: DataFrame, dimensions: Sequence[str] = tuple(AT
     counts = profiles.select(F.inline(pairs)).groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("users"))
     total = F.sum("users").over(Window.partitionBy("dimension"))
     return counts.select("dimension", "value", "users", ratio(F.col("users"), total).alias("share"))
+
+
+def rolling_active_users(feed: DataFrame, week_days: int = 7, month_days: int = 30) -> DataFrame:
+    """Per day with feed rows: dau, users active in the trailing ``week_days``
+    (wau) and ``month_days`` (mau) days, and stickiness = dau / mau.
+
+    Each active user-day stands for the target days up to the user's next
+    active day (at most ``month_days`` of them), so every (user, target day)
+    pair is emitted once with the days since the user's last activity, and
+    one grouping by target day counts all three audiences."""
+    ud = feed.select("user_id", event_day("time").alias("day")).distinct()
+    nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    last_day = ud.agg(F.max("day")).scalar()
+    with_next = ud.select("user_id", "day", nxt.alias("next_day"))
+    span = F.least(F.lit(month_days - 1), F.coalesce(F.datediff("next_day", "day") - 1, F.lit(month_days - 1)))
+    spread = with_next.select("user_id", "day", F.explode(F.sequence(F.lit(0), span)).alias("since"))
+    target = spread.select(F.date_add("day", F.col("since")).alias("day"), "since").where(F.col("day") <= last_day)
+    counts = target.groupBy("day").agg(
+        F.count_if(F.col("since") == 0).alias("dau"),
+        F.count_if(F.col("since") < week_days).alias("wau"),
+        F.count(F.lit(1)).alias("mau"),
+    )
+    days = ud.select("day").distinct()
+    return counts.join(days, "day", "inner").withColumn("stickiness", ratio("dau", "mau"))

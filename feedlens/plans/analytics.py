@@ -157,3 +157,13 @@ def dau_drop_segments(
 ) -> DataFrame:
     """Segments behind a DAU drop against a seven-day baseline."""
     return retention.dau_drop_segments(feed_actions(spark, tables_dir), day, baseline_start, baseline_end)
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: DAU, trailing 7-day and 30-day active users, DAU / MAU."""
+    return audience.rolling_active_users(feed_actions(spark, tables_dir))
+
+
+def source_retention_comparison(spark: SparkSession, tables_dir: str, as_of: date = AS_OF, cohort_days: int = 20) -> DataFrame:
+    """Ads against organic retention over the cohorts of the last 20 days."""
+    return retention.source_retention_comparison(feed_actions(spark, tables_dir), as_of, cohort_days)
