@@ -74,4 +74,4 @@ def mann_whitney_columns(
     var = n_c * n_t / 12 * (big_n + 1 - tie_term / (big_n * (big_n - 1)))
     valid = (n_c > 0) & (n_t > 0) & (big_n > 1) & (var > 0)
     z = F.when(valid, (F.abs(u - n_c * n_t / 2) - 0.5) / F.sqrt(var))
-    return {"u": F.when((n_c > 0) & (n_t > 0), u), "z": z}
+    return {"u": F.when(valid, u), "z": z}

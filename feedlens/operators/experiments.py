@@ -357,16 +357,24 @@ def two_arm_values(df: DataFrame, control: int, treatment: int, value: str) -> D
 
 
 def resample_units(
-    units: DataFrame, arms: Sequence[int], iterations: int, n: int, seed: int, margin_sd: float = 8.0
+    units: DataFrame,
+    arms: Sequence[int],
+    iterations: int,
+    n: int,
+    seed: int,
+    margin_sd: float = 8.0,
+    blocks: int = 256,
 ) -> DataFrame:
     """Per iteration, ``n`` units of each arm drawn uniformly without
     replacement: rows ``(iteration, exp_group, user_id, ctr)``.
 
     Each unit gets a hash-uniform key per iteration and a sample is the n
-    smallest keys.  To avoid ranking every unit in every iteration, only keys
-    below a threshold with a wide margin above n / arm size are kept; any
-    (iteration, arm) left with fewer than n candidates is redrawn exactly
-    from all of the arm's units, so no sample is ever short.
+    smallest keys.  Units are copied once per block of iterations and
+    shuffled by (block, arm); each task then generates its block's
+    iterations locally, keeps keys below a threshold with a wide margin above
+    n / arm size, and ranks them without another shuffle.  Any (iteration,
+    arm) left with fewer than n candidates is redrawn exactly from all of the
+    arm's units, so no sample is ever short.
 
     Raises ValueError when n exceeds an arm's units.  The draw depends only on
     the seed, never on partitioning."""
@@ -380,20 +388,26 @@ def resample_units(
     for a in arms:
         t = min(1.0, (n + margin_sd * math.sqrt(n) + 20) / sizes[a])
         thr = F.when(F.col("exp_group") == a, F.lit(t)) if thr is None else thr.when(F.col("exp_group") == a, F.lit(t))
+    per_block = math.ceil(iterations / max(1, min(blocks, iterations)))
+    n_blocks = math.ceil(iterations / per_block)
     key = hash_uniform(seed, F.col("iteration"), F.col("exp_group"), F.col("user_id"))
     base = units.where(F.col("exp_group").isin(*arms)).select("exp_group", "user_id", "ctr")
-    cand = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(iterations - 1))).alias("iteration"))
+    blocked = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_b")).repartition("_b", "exp_group")
+    first = F.col("_b") * per_block
+    last = F.least(first + per_block, F.lit(iterations)) - 1
+    cand = blocked.select("*", F.explode(F.sequence(first, last)).alias("iteration"))
     cand = cand.withColumn("_k", key).where(F.col("_k") < thr)
-    grp = Window.partitionBy("iteration", "exp_group")
-    order = grp.orderBy("_k", "user_id")
-    ranked = cand.select("*", F.row_number().over(order).alias("_r"), F.count(F.lit(1)).over(grp).alias("_m"))
-    fast = ranked.where((F.col("_m") >= n) & (F.col("_r") <= n))
-    full = fast.select("iteration", "exp_group").distinct()
+    group = ["_b", "exp_group", "iteration"]
+    ranked = cand.select("*", F.row_number().over(Window.partitionBy(*group).orderBy("_k", "user_id")).alias("_r"))
+    full = cand.groupBy(*group).agg(F.count(F.lit(1)).alias("_m")).where(F.col("_m") >= n).select("iteration", "exp_group")
     grid = base.sparkSession.range(iterations).select(
         F.col("id").cast("int").alias("iteration"), F.explode(F.array(*[F.lit(a) for a in arms])).alias("exp_group")
     )
-    short = grid.join(full, ["iteration", "exp_group"], "left_anti")
+    # At most iterations x arms rows, and almost always none.
+    short = F.broadcast(grid.join(full, ["iteration", "exp_group"], "left_anti"))
+    fast = ranked.where(F.col("_r") <= n).join(short, ["iteration", "exp_group"], "left_anti")
     redraw = base.join(short, "exp_group", "inner").withColumn("_k", key)
+    order = Window.partitionBy("iteration", "exp_group").orderBy("_k", "user_id")
     redraw = redraw.select("*", F.row_number().over(order).alias("_r")).where(F.col("_r") <= n)
     cols = ["iteration", "exp_group", "user_id", "ctr"]
     return fast.select(*cols).unionByName(redraw.select(*cols))

@@ -122,3 +122,9 @@ def test_histogram_edges_and_flat_case(spark):
     flat = spark.createDataFrame([(1, 0.2), (1, 0.2)], "g int, x double")
     rows = X.histogram(flat, "x", "g", bins=5).collect()
     assert {r.bin: r.users for r in rows}[0] == 2
+
+
+def test_mann_whitney_all_tied_is_null(spark):
+    r = X.mann_whitney_test(_sided(spark, [0.5, 0.5], [0.5, 0.5, 0.5])).first()
+    assert r.u is None and r.z is None and r.p_value is None
+    assert (r.n_control, r.n_treatment) == (2, 3)
