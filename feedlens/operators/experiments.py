@@ -148,8 +148,11 @@ def _less_than_counts(counts: DataFrame, keys: Sequence[str], value: str, count:
     ``buckets`` rows per group) and each range its own running sum."""
     keys = list(keys)
     if keys:
+        # One row per test group (arm pairs, segments, metrics): broadcast,
+        # since a shuffle join on so few keys would gather each group's values
+        # in one partition.
         bounds = counts.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-        c, lo, hi = counts.join(bounds, keys, "left"), F.col("_lo"), F.col("_hi")
+        c, lo, hi = counts.join(F.broadcast(bounds), keys, "left"), F.col("_lo"), F.col("_hi")
     else:
         c, lo, hi = counts, counts.agg(F.min(value)).scalar(), counts.agg(F.max(value)).scalar()
     span = hi - lo
@@ -160,7 +163,7 @@ def _less_than_counts(counts: DataFrame, keys: Sequence[str], value: str, count:
     offsets = totals.select(*keys, "_rng", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_offset"))
     inner = Window.partitionBy(*keys, "_rng").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     c = c.withColumn("_within", F.coalesce(F.sum(count).over(inner), F.lit(0)))
-    c = c.join(offsets, [*keys, "_rng"], "left")
+    c = c.join(F.broadcast(offsets), [*keys, "_rng"], "left")
     out = c.withColumn("below", F.col("_offset") + F.col("_within"))
     return out.drop("_rng", "_within", "_offset", *(["_lo", "_hi"] if keys else []))
 
@@ -231,11 +234,12 @@ def arm_global_ratio(units: DataFrame, num: str = "likes", den: str = "views") -
 def smoothed_ratio(units: DataFrame, alpha: float = 5.0) -> DataFrame:
     """Add ``smoothed_ctr`` = (likes + alpha*g) / (views + alpha), g being the
     unit's own arm's global CTR; defined for units without views too."""
-    g = arm_global_ratio(units).select("exp_group", F.col("global_ctr").alias("_g"))
-    out = units.join(g, "exp_group", "left")
-    return out.withColumn(
-        "smoothed_ctr", (F.col("likes") + F.lit(alpha) * F.col("_g")) / (F.col("views") + F.lit(alpha))
-    ).drop("_g")
+    # One entry per arm, looked up through a scalar subquery: joining on the
+    # arm would send all of an arm's units to one partition.
+    per_arm = arm_global_ratio(units)
+    g_by_arm = per_arm.agg(F.map_from_entries(F.collect_list(F.struct("exp_group", "global_ctr")))).scalar()
+    g = F.element_at(g_by_arm, F.col("exp_group"))
+    return units.withColumn("smoothed_ctr", (F.col("likes") + F.lit(alpha) * g) / (F.col("views") + F.lit(alpha)))
 
 
 def linearize(units: DataFrame, control: int) -> DataFrame:
@@ -267,7 +271,7 @@ def linearization_sensitivity(units: DataFrame, pairs: Sequence[tuple[int, int]]
     g = lab.where(F.col("side") == CONTROL).groupBy("control", "treatment").agg(
         ratio(F.sum("likes"), F.sum("views")).alias("_g")
     )
-    lab = lab.join(g, ["control", "treatment"], "left")
+    lab = lab.join(F.broadcast(g), ["control", "treatment"], "left")
     long = lab.select(
         "control",
         "treatment",
