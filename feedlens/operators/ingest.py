@@ -47,10 +47,13 @@ def split_valid(rows: DataFrame, checks: list[tuple[Column, str]], dedupe: bool
 
     Text is kept exactly as stored; nothing is trimmed or case-folded."""
     tagged = with_reason(rows, checks)
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
+    valid = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("event_date", event_day("time"))
     if dedupe:
-        valid = valid.distinct()
-    valid = valid.withColumn("event_date", event_day("time"))
+        # One range shuffle on (day, user, time) serves both the dedupe (exact
+        # repeats share these keys) and the date-partitioned write: each task
+        # holds a contiguous slice of days, and a heavy day or user is split
+        # across tasks by time.
+        valid = valid.repartitionByRange("event_date", "user_id", "time").distinct()
     bad = tagged.where(F.col("reason").isNotNull())
     return valid, bad
 
