@@ -48,12 +48,42 @@ def user_message_stats(messages: DataFrame) -> DataFrame:
     )
 
 
+def profile_structs(rows: DataFrame, keys: Sequence[str], dimensions: Sequence[str] = PROFILE_DIMENSIONS) -> DataFrame:
+    """Per ``keys``: for each dimension the (time, value) struct of its latest
+    non-NULL value, the largest value on time ties."""
+    return rows.groupBy(*keys).agg(*[latest_value(d).alias(d) for d in dimensions])
+
+
+def profile_snapshot(
+    feed: DataFrame,
+    messages: DataFrame,
+    through: date | str,
+    prior: DataFrame | None = None,
+    since: date | str | None = None,
+    dimensions: Sequence[str] = PROFILE_DIMENSIONS,
+) -> DataFrame:
+    """Per user, the latest-value structs of each dimension over rows through
+    ``through``.  Given the snapshot ``prior`` of the day before ``since``,
+    only rows from ``since`` on are read and merged into it, so a daily job
+    reads one day instead of the whole history."""
+    messages = messages.where(F.col("receiver_id").isNotNull())
+    lo = _as_date(since) if prior is not None and since is not None else None
+    cols = ["user_id", "time", *dimensions]
+    rows = in_days(feed, lo, through).select(*cols).unionByName(in_days(messages, lo, through).select(*cols))
+    fresh = profile_structs(rows, ["user_id"], dimensions)
+    if prior is None:
+        return fresh
+    merged = prior.select("user_id", *dimensions).unionByName(fresh)
+    return merged.groupBy("user_id").agg(*[F.max(d).alias(d) for d in dimensions])
+
+
 def user_daily_measures(
     feed: DataFrame,
     messages: DataFrame,
     start: date | str | None = None,
     end: date | str | None = None,
     dimensions: Sequence[str] = PROFILE_DIMENSIONS,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Per user and day in [start, end]: the six measures, a ``feed_rows`` count
     and each dimension's latest non-NULL value over the user's rows in both
@@ -62,10 +92,12 @@ def user_daily_measures(
     Message rows without a receiver are ignored everywhere.  Profiles come
     from a running max per user over day-level structs; rows before ``start``
     are collapsed to one struct per user first, so the window holds at most
-    the days of the range plus one."""
+    the days of the range plus one.  ``prior``, a ``profile_snapshot`` through
+    the day before ``start``, replaces that scan of the history."""
     messages = messages.where(F.col("receiver_id").isNotNull())
-    feed_r = in_days(feed, None, end).withColumn("event_date", event_day("time"))
-    msg_r = in_days(messages, None, end).withColumn("event_date", event_day("time"))
+    lo = start if prior is not None else None
+    feed_r = in_days(feed, lo, end).withColumn("event_date", event_day("time"))
+    msg_r = in_days(messages, lo, end).withColumn("event_date", event_day("time"))
     dims = list(dimensions)
     start_d = _as_date(start) if start is not None else None
 
@@ -100,12 +132,13 @@ def user_daily_measures(
     )
     parts = [feed_part, msg_prof, deg]
     if start_d is not None:
-        before = F.col("event_date") < F.lit(start_d)
-        prior_rows = (
-            feed_r.where(before).select("user_id", "time", *dims)
-            .unionByName(msg_r.where(before).select("user_id", "time", *dims))
-        )
-        prior = prior_rows.groupBy("user_id").agg(*[latest_value(d).alias(d) for d in dims])
+        if prior is None:
+            before = F.col("event_date") < F.lit(start_d)
+            prior_rows = (
+                feed_r.where(before).select("user_id", "time", *dims)
+                .unionByName(msg_r.where(before).select("user_id", "time", *dims))
+            )
+            prior = profile_structs(prior_rows, ["user_id"], dims)
         prior = prior.select(
             F.lit(start_d - timedelta(days=1)).alias("event_date"), "user_id",
             *[zero.alias(c) for c in ("feed_rows", "views", "likes")],
@@ -208,12 +241,26 @@ def run_daily_etl(
     target: str,
     days: int = 1,
     tsv_path: str | None = None,
+    profiles_path: str | None = None,
 ) -> DataFrame:
     """Load the ``days`` days before ``as_of`` into the slice table at ``target``
-    and return the loaded days' rows as stored.  More days make it a backfill."""
+    and return the loaded days' rows as stored.  More days make it a backfill.
+
+    With ``profiles_path``, the job keeps one profile snapshot per loaded day
+    (``through=<date>``); when the snapshot of the day before exists, only the
+    loaded days are read from the logs."""
     end = _as_date(as_of) - timedelta(days=1)
     start = end - timedelta(days=days - 1)
-    write_slices(spark, slices_for_days(feed, messages, start, end), target, tsv_path)
+    prior = None
+    if profiles_path is not None:
+        previous = f"{profiles_path}/through={start - timedelta(days=1)}"
+        if _path_exists(spark, previous):
+            prior = spark.read.parquet(previous)
+    measures = user_daily_measures(feed, messages, start, end, prior=prior)
+    write_slices(spark, dimension_slices(measures), target, tsv_path)
+    if profiles_path is not None:
+        snap = profile_snapshot(feed, messages, end, prior=prior, since=start)
+        snap.write.mode("overwrite").parquet(f"{profiles_path}/through={end}")
     return read_slice_table(spark, target).where(F.col("event_date").between(F.lit(start), F.lit(end)))
 
 

@@ -79,3 +79,16 @@ def test_tsv_export_has_header(spark, logs):
     etl.run_daily_etl(spark, feed, msgs, "2025-04-14", f"{base}/t", tsv_path=f"{base}/tsv")
     lines = spark.read.text(f"{base}/tsv").collect()
     assert lines[0].value.split("\t")[:3] == ["event_date", "dimension", "dimension_value"]
+
+
+def test_profile_snapshots_give_the_same_loads(spark, logs):
+    feed, msgs, stored = logs
+    base = tempfile.mkdtemp(prefix="snap-")
+    plain, snap = f"{base}/plain", f"{base}/snap"
+    for t in (plain, snap):
+        etl.create_slice_table(spark, t, stored)
+    for as_of in ("2025-04-13", "2025-04-14", "2025-04-15"):
+        a = _rows(etl.run_daily_etl(spark, feed, msgs, as_of, plain))
+        b = _rows(etl.run_daily_etl(spark, feed, msgs, as_of, snap, profiles_path=f"{base}/profiles"))
+        assert a == b
+    assert spark.read.parquet(f"{base}/profiles/through=2025-04-14").count() > 0
