@@ -366,7 +366,7 @@ def resample_units(
     iterations: int,
     n: int,
     seed: int,
-    margin_sd: float = 8.0,
+    margin_sd: float = 4.0,
     blocks: int = 256,
 ) -> DataFrame:
     """Per iteration, ``n`` units of each arm drawn uniformly without

@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedlens.operators import forecasting as FC
 from feedlens.operators import impact
