@@ -131,32 +131,23 @@ def message_edges(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def edge_degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per user (and ``by``): out- and in-degree and messages sent and received.
 
-    Each edge is emitted once for each end and the ends are grouped once, so
-    users who only receive are kept and no join is needed."""
-    out_side = edges.select(
-        *by,
-        F.col("user_id"),
-        F.lit(1).alias("out_degree"),
-        F.lit(0).alias("in_degree"),
-        F.col("n").alias("messages_sent"),
-        F.lit(0).cast("bigint").alias("messages_received"),
-    )
-    in_side = edges.select(
-        *by,
-        F.col("receiver_id").alias("user_id"),
-        F.lit(0).alias("out_degree"),
-        F.lit(1).alias("in_degree"),
-        F.lit(0).cast("bigint").alias("messages_sent"),
-        F.col("n").alias("messages_received"),
+    Each edge is emitted once for each end by a generator and the ends are
+    grouped once, so the edges are computed in a single pass, users who only
+    receive are kept and no join is needed."""
+    zero = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    ends = F.array(
+        F.struct(F.col("user_id").alias("u"), one.alias("o"), zero.alias("i"), F.col("n").alias("s"), zero.alias("r")),
+        F.struct(F.col("receiver_id").alias("u"), zero.alias("o"), one.alias("i"), zero.alias("s"), F.col("n").alias("r")),
     )
     return (
-        out_side.unionByName(in_side)
-        .groupBy(*by, "user_id")
+        edges.select(*by, F.inline(ends))
+        .groupBy(*by, F.col("u").alias("user_id"))
         .agg(
-            F.sum("out_degree").cast("bigint").alias("out_degree"),
-            F.sum("in_degree").cast("bigint").alias("in_degree"),
-            F.sum("messages_sent").cast("bigint").alias("messages_sent"),
-            F.sum("messages_received").cast("bigint").alias("messages_received"),
+            F.sum("o").alias("out_degree"),
+            F.sum("i").alias("in_degree"),
+            F.sum("s").alias("messages_sent"),
+            F.sum("r").alias("messages_received"),
         )
     )
 

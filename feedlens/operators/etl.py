@@ -117,20 +117,29 @@ def user_daily_measures(
         zero.alias("messages_received"), zero.alias("messages_sent"),
         zero.alias("users_received"), zero.alias("users_sent"), *dims,
     )
-    msg_prof = in_range(msg_r).groupBy("event_date", "user_id").agg(*[latest_value(d).alias(d) for d in dims])
-    msg_prof = msg_prof.select(
-        "event_date", "user_id", *[zero.alias(c) for c in ("feed_rows", "views", "likes")],
-        *[zero.alias(c) for c in ("messages_received", "messages_sent", "users_received", "users_sent")], *dims,
-    )
-    deg = edge_degrees(message_edges(in_range(msg_r), by=["event_date"]), by=["event_date"])
+    # Messages are read once: the edges carry the sender's latest profile
+    # structs, and each edge is emitted for both of its ends.
     struct_type = feed_part.schema
-    deg = deg.select(
-        "event_date", "user_id", *[zero.alias(c) for c in ("feed_rows", "views", "likes")],
-        "messages_received", "messages_sent",
-        F.col("in_degree").alias("users_received"), F.col("out_degree").alias("users_sent"),
-        *[F.lit(None).cast(struct_type[d].dataType).alias(d) for d in dims],
+    edges = in_range(msg_r).groupBy("event_date", "user_id", "receiver_id").agg(
+        F.count(F.lit(1)).alias("n"), *[latest_value(d).alias(d) for d in dims]
+    )
+    one = F.lit(1).cast("bigint")
+    ends = F.array(
+        F.struct(
+            F.col("user_id").alias("u"), zero.alias("mr"), F.col("n").alias("ms"), zero.alias("ur"), one.alias("us"),
+            *[F.col(d).alias(d) for d in dims],
+        ),
+        F.struct(
+            F.col("receiver_id").alias("u"), F.col("n").alias("mr"), zero.alias("ms"), one.alias("ur"), zero.alias("us"),
+            *[F.lit(None).cast(struct_type[d].dataType).alias(d) for d in dims],
+        ),
+    )
+    deg = edges.select("event_date", F.inline(ends)).select(
+        "event_date", F.col("u").alias("user_id"), *[zero.alias(c) for c in ("feed_rows", "views", "likes")],
+        F.col("mr").alias("messages_received"), F.col("ms").alias("messages_sent"),
+        F.col("ur").alias("users_received"), F.col("us").alias("users_sent"), *dims,
     )
-    parts = [feed_part, msg_prof, deg]
+    parts = [feed_part, deg]
     if start_d is not None:
         if prior is None:
             before = F.col("event_date") < F.lit(start_d)
