@@ -160,15 +160,14 @@ def rolling_active_users(feed: DataFrame, week_days: int = 7, month_days: int =
     one grouping by target day counts all three audiences."""
     ud = feed.select("user_id", event_day("time").alias("day")).distinct()
     nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
-    last_day = ud.agg(F.max("day")).scalar()
     with_next = ud.select("user_id", "day", nxt.alias("next_day"))
     span = F.least(F.lit(month_days - 1), F.coalesce(F.datediff("next_day", "day") - 1, F.lit(month_days - 1)))
     spread = with_next.select("user_id", "day", F.explode(F.sequence(F.lit(0), span)).alias("since"))
-    target = spread.select(F.date_add("day", F.col("since")).alias("day"), "since").where(F.col("day") <= last_day)
+    target = spread.select(F.date_add("day", F.col("since")).alias("day"), "since")
     counts = target.groupBy("day").agg(
         F.count_if(F.col("since") == 0).alias("dau"),
         F.count_if(F.col("since") < week_days).alias("wau"),
         F.count(F.lit(1)).alias("mau"),
     )
-    days = ud.select("day").distinct()
-    return counts.join(days, "day", "inner").withColumn("stickiness", ratio("dau", "mau"))
+    # A day has feed rows exactly when someone was active on it.
+    return counts.where(F.col("dau") > 0).withColumn("stickiness", ratio("dau", "mau"))

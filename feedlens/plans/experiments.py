@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import experiments as X
+from feedlens.plans.workspace import materialize
 from feedlens.sources import feed_actions
 
 AB_START, AB_END = date(2025, 3, 24), date(2025, 3, 30)
@@ -16,13 +17,16 @@ AA_START, AA_END = date(2025, 3, 10), date(2025, 3, 16)
 ALL_ARMS = (0, 1, 2, 3)
 
 
-def _units(spark: SparkSession, tables_dir: str, start: date, end: date, arms=None) -> DataFrame:
-    return X.experiment_units(feed_actions(spark, tables_dir), start, end, arms)
+def _units(spark: SparkSession, tables_dir: str, start: date, end: date, arms=None, reuse: bool = True) -> DataFrame:
+    """The unit rows; with ``reuse`` they are materialised once, because the
+    tests read them several times (scalars, per-arm sums, ranks)."""
+    units = X.experiment_units(feed_actions(spark, tables_dir), start, end, arms)
+    return materialize(units) if reuse else units
 
 
 def experiment_units(spark: SparkSession, tables_dir: str, start: date = AB_START, end: date = AB_END) -> DataFrame:
     """Per arm and user over the experiment week: likes, views and CTR."""
-    return _units(spark, tables_dir, start, end).select("exp_group", "user_id", "likes", "views", "ctr")
+    return _units(spark, tables_dir, start, end, reuse=False).select("exp_group", "user_id", "likes", "views", "ctr")
 
 
 def arm_summary(spark: SparkSession, tables_dir: str, start: date = AB_START, end: date = AB_END) -> DataFrame:
@@ -32,7 +36,7 @@ def arm_summary(spark: SparkSession, tables_dir: str, start: date = AB_START, en
 
 def arm_ctr_quantiles_approx(spark: SparkSession, tables_dir: str, start: date = AB_START, end: date = AB_END) -> DataFrame:
     """Approximate deciles of user CTR per arm."""
-    return X.arm_quantiles_approx(_units(spark, tables_dir, start, end))
+    return X.arm_quantiles_approx(_units(spark, tables_dir, start, end, reuse=False))
 
 
 def ctr_histogram(
@@ -58,12 +62,10 @@ def welch_ctr_by_segment(
     start: date = AB_START, end: date = AB_END,
 ) -> DataFrame:
     """Welch's test of treatment against control within each os and source value."""
-    feed = feed_actions(spark, tables_dir)
-    parts = []
-    for dim in ("os", "source"):
-        u = X.experiment_units(feed, start, end, (control, treatment), by=[dim])
-        parts.append(u.select(F.lit(dim).alias("dimension"), F.col(dim).cast("string").alias("seg"), "exp_group", "ctr"))
-    units = parts[0].unionByName(parts[1])
+    # One scan: each row is counted under its os value and its source value.
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("seg")) for d in ("os", "source")])
+    rows = feed_actions(spark, tables_dir).select("*", F.inline(pairs))
+    units = X.experiment_units(rows, start, end, (control, treatment), by=["dimension", "seg"])
     vals = units.select("dimension", "seg", X.side_of(control, treatment).alias("side"), F.col("ctr").alias("value"))
     t = X.welch_test(vals, by=["dimension", "seg"])
     return t.select("dimension", F.col("seg").alias("value"), "n_control", "n_treatment", "t", "df", "p_value")
@@ -79,7 +81,7 @@ def mann_whitney_ctr_tests(spark: SparkSession, tables_dir: str, start: date = A
 
 def arm_global_ctr(spark: SparkSession, tables_dir: str, start: date = AB_START, end: date = AB_END) -> DataFrame:
     """Per arm: total likes, total views and their ratio."""
-    return X.arm_global_ratio(_units(spark, tables_dir, start, end))
+    return X.arm_global_ratio(_units(spark, tables_dir, start, end, reuse=False))
 
 
 def smoothed_ctr_test(
@@ -117,7 +119,7 @@ def poisson_bootstrap_ctr(
     start: date = AB_START, end: date = AB_END,
 ) -> DataFrame:
     """Poisson bootstrap of each arm's global CTR."""
-    return X.poisson_bootstrap(_units(spark, tables_dir, start, end, arms), replicates, seed)
+    return X.poisson_bootstrap(_units(spark, tables_dir, start, end, arms, reuse=False), replicates, seed)
 
 
 def bootstrap_ctr_difference(
@@ -125,7 +127,7 @@ def bootstrap_ctr_difference(
     seed: int = 20250324, start: date = AB_START, end: date = AB_END,
 ) -> DataFrame:
     """Bootstrap mean, 95% interval and share above zero of the CTR difference."""
-    reps = X.poisson_bootstrap(_units(spark, tables_dir, start, end, (control, treatment)), replicates, seed)
+    reps = X.poisson_bootstrap(_units(spark, tables_dir, start, end, (control, treatment), reuse=False), replicates, seed)
     return X.bootstrap_difference(reps, control, treatment)
 
 

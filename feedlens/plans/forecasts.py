@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import forecasting as FC
 from feedlens.operators import impact
 from feedlens.operators import metrics
+from feedlens.plans.workspace import materialize
 from feedlens.sources import feed_actions, message_actions
 
 SPAN = (date(2025, 3, 3), date(2025, 5, 4))
@@ -20,8 +21,10 @@ HORIZON = 30
 
 
 def _series(spark: SparkSession, tables_dir: str, span=SPAN, anomaly=SURGE) -> DataFrame:
+    """The daily activity series with the anomaly flag, materialised once:
+    fitting, forecasting and backtesting all read it."""
     s = FC.activity_series(feed_actions(spark, tables_dir), message_actions(spark, tables_dir), *span)
-    return FC.flag_period(s, *anomaly)
+    return materialize(FC.flag_period(s, *anomaly))
 
 
 def activity_series(spark: SparkSession, tables_dir: str, start: date = SPAN[0], end: date = SPAN[1]) -> DataFrame:
@@ -165,7 +168,7 @@ def intervention_path(spark: SparkSession, tables_dir: str, pre: tuple = BEFORE_
 def intervention_report(spark: SparkSession, tables_dir: str, pre: tuple = BEFORE_SURGE, post: tuple = SURGE) -> DataFrame:
     """For each of the five metrics: relative change, modelled effect and
     whether its interval excludes zero."""
-    series = _metric_series(spark, tables_dir)
+    series = materialize(_metric_series(spark, tables_dir))
     eff = impact.intervention_effect(series, pre, post)
     chg = impact.pre_post_change(series, pre, post)
     return eff.join(chg, "metric", "left").select(

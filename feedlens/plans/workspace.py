@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,3 +29,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; nothing else writes there."""
     return f"{checkpoint_root(spark)}/feedlens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from that copy.
+
+    For small intermediates (per-user units, daily series) that several steps
+    consume: they are computed once instead of rescanning the logs for each
+    consumer, and the lineage is cut, so a lost executor recomputes nothing
+    upstream."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
