@@ -168,20 +168,19 @@ def _fit_group_function(key_fields: Sequence[T.StructField], phi: float):
         fitted = np.column_stack([np.ones(n), g] + [cols[r] for r in active]) @ coef
         resid = yz - fitted
         # Damped trend smoothing of the residuals; weights from a grid by
-        # one-step squared error.
-        best_s = None
-        for a in (0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9):
-            for b in (0.01, 0.05, 0.1, 0.2, 0.4):
-                lvl, slp, err = resid[0], 0.0, 0.0
-                for x in resid[1:]:
-                    e = x - (lvl + phi * slp)
-                    err += e * e
-                    new_lvl = lvl + phi * slp + a * e
-                    slp = phi * slp + a * b * e
-                    lvl = new_lvl
-                if best_s is None or err < best_s[0] - 1e-12:
-                    best_s = (err, a, b, lvl, slp)
-        err, a, b, lvl, slp = best_s
+        # one-step squared error, all grid points advanced together.
+        grid_a, grid_b = np.meshgrid(np.array([0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9]), np.array([0.01, 0.05, 0.1, 0.2, 0.4]), indexing="ij")
+        grid_a, grid_b = grid_a.ravel(), grid_b.ravel()
+        lvl = np.full(grid_a.shape, resid[0])
+        slp = np.zeros(grid_a.shape)
+        sse_grid = np.zeros(grid_a.shape)
+        for x in resid[1:]:
+            e = x - (lvl + phi * slp)
+            sse_grid += e * e
+            lvl = lvl + phi * slp + grid_a * e
+            slp = phi * slp + grid_a * grid_b * e
+        i = int(np.argmin(sse_grid))
+        err, a, b, lvl, slp = float(sse_grid[i]), float(grid_a[i]), float(grid_b[i]), float(lvl[i]), float(slp[i])
         sigma = float(np.sqrt(err / max(n - 1, 1)))
         row = {k: pdf[k].iloc[0] for k in key_names}
         row.update(
@@ -223,13 +222,24 @@ def _damped_sum(phi: Column, h: Column) -> Column:
     return F.when(phi == 1.0, h.cast("double")).otherwise(phi * (F.lit(1.0) - F.pow(phi, h)) / (F.lit(1.0) - phi))
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL as a key value (segments may be NULL);
+    the key columns come from the left side."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def forecast(models: DataFrame, future: DataFrame, keys: Sequence[str], level: float = Z95) -> DataFrame:
     """Prediction and 95% interval per series, model and future day.
 
     ``future`` holds keys, day and the regressors' values (dau, anomaly).  The
     point forecast is trend + regressors + level + damped slope, scaled back;
     the variance is that of additive damped-trend smoothing at the horizon."""
-    j = future.join(models, list(keys), "inner")
+    j = join_on_keys(future, models, list(keys)) if keys else future.join(F.broadcast(models), how="inner")
     t = F.datediff("day", "first_day").cast("double")
     h = F.datediff("day", "last_day")
     g = F.when(F.col("trend") == "linear", t).otherwise(F.log1p(t))

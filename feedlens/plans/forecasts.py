@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators import forecasting as FC
@@ -78,13 +78,36 @@ def _dau_future(series: DataFrame, periods: int) -> DataFrame:
     return FC.forecast(dau_fit, fut, ["series"]).select("day", F.col("prediction").alias("dau"))
 
 
+def segment_series(spark: SparkSession, tables_dir: str, anomaly=SURGE) -> DataFrame:
+    """Every (country, os, metric) daily feed series with its segment's DAU as
+    a regressor (none for the DAU series itself) and the anomaly flag;
+    materialised once, since fitting and forecasting both read it."""
+    keys = ["country", "os"]
+    long = metrics.metric_series(feed_actions(spark, tables_dir), by=keys).where(F.col("value").isNotNull())
+    # DAU beside each metric through a window over the five rows of a
+    # (country, os, day): NULL segments stay together and no self-join is needed.
+    dau = F.max(F.when(F.col("metric") == "dau", F.col("value"))).over(
+        Window.partitionBy(*keys, "day")
+    )
+    s = long.withColumn("dau", F.when(F.col("metric") != "dau", dau))
+    return materialize(FC.flag_period(s, *anomaly))
+
+
 def series_forecasts(spark: SparkSession, tables_dir: str, periods: int = HORIZON) -> DataFrame:
-    """30-day predictions and 95% intervals of total activity for every model,
-    the future DAU taken from the DAU forecast."""
-    s = _with_key(_series(spark, tables_dir))
-    fits = FC.fit_trend_models(s, ["series"], TARGET)
-    fut = FC.future_frame(s, ["series"], periods, {"anomaly": 0}).join(_dau_future(s, periods), "day", "left")
-    return FC.forecast(fits, fut, ["series"])
+    """30-day predictions and 95% intervals for every (country, os, metric)
+    series and each of the six models.  Each segment's DAU is first forecast
+    by the log-linear trend model and drives the models that use DAU."""
+    keys = ["country", "os", "metric"]
+    s = segment_series(spark, tables_dir)
+    fits = FC.fit_trend_models(s, keys, "value")
+    dau_series = s.where(F.col("metric") == "dau")
+    dau_fit = FC.fit_trend_models(dau_series, ["country", "os"], "value", [(0, "loglinear", ())])
+    dau_future = FC.forecast(dau_fit, FC.future_frame(dau_series, ["country", "os"], periods), ["country", "os"])
+    dau_future = dau_future.select("country", "os", "day", F.col("prediction").alias("dau"))
+    fut = FC.future_frame(s, keys, periods, {"anomaly": 0})
+    fut = FC.join_on_keys(fut, dau_future, ["country", "os", "day"], "left")
+    fut = fut.withColumn("dau", F.when(F.col("metric") != "dau", F.col("dau")))
+    return FC.forecast(fits, fut, keys)
 
 
 def dau_regressor_forecast(spark: SparkSession, tables_dir: str, periods: int = HORIZON) -> DataFrame:
