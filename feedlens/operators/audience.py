@@ -106,22 +106,24 @@ def _periods(day):
     )
 
 
-def _tagged_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    f = feed.select("user_id", event_day("time").alias("day"), F.lit(True).alias("is_feed"))
-    m = messages.select("user_id", event_day("time").alias("day"), F.lit(False).alias("is_feed"))
+def _tagged_user_days(feed: DataFrame, messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    f = feed.select("user_id", *by, event_day("time").alias("day"), F.lit(True).alias("is_feed"))
+    m = messages.select("user_id", *by, event_day("time").alias("day"), F.lit(False).alias("is_feed"))
     return f.unionByName(m)
 
 
-def active_users_by_grain(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per grain (day, Monday week, month) and period: feed users, senders and
-    users of either service, counted exactly."""
-    ud = _tagged_user_days(feed, messages).groupBy("user_id", "day").agg(
+def active_users_by_grain(feed: DataFrame, messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per grain (day, Monday week, month), period and ``by`` values as stored
+    on each row: feed users, senders and users of either service, counted
+    exactly."""
+    by = list(by)
+    ud = _tagged_user_days(feed, messages, by).groupBy("user_id", *by, "day").agg(
         F.bool_or("is_feed").alias("f"), F.bool_or(~F.col("is_feed")).alias("m")
     )
-    per_period = ud.select("user_id", "f", "m", F.inline(_periods(F.col("day")))).groupBy(
-        "grain", "period_start", "user_id"
+    per_period = ud.select("user_id", *by, "f", "m", F.inline(_periods(F.col("day")))).groupBy(
+        "grain", "period_start", *by, "user_id"
     ).agg(F.bool_or("f").alias("f"), F.bool_or("m").alias("m"))
-    return per_period.groupBy("grain", "period_start").agg(
+    return per_period.groupBy("grain", "period_start", *by).agg(
         F.count_if("f").alias("feed_users"),
         F.count_if("m").alias("messenger_users"),
         F.count(F.lit(1)).alias("any_users"),

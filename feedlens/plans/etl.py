@@ -49,12 +49,21 @@ def _working_table(spark: SparkSession, tables_dir: str, target: str | None, job
 
 
 def daily_slice_etl(
-    spark: SparkSession, tables_dir: str, as_of: date = ETL_AS_OF, target: str | None = None, tsv_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: date = ETL_AS_OF,
+    target: str | None = None,
+    tsv_path: str | None = None,
+    profiles_path: str | None = None,
 ) -> DataFrame:
-    """Load the day before ``as_of`` into the slice table and return its rows."""
+    """Load the day before ``as_of`` into the slice table and return its rows.
+
+    Run daily with ``profiles_path`` to keep profile snapshots, so that each
+    load reads one day of the logs instead of their whole history."""
     table = _working_table(spark, tables_dir, target, "daily_slice_etl")
     return etl.run_daily_etl(
-        spark, feed_actions(spark, tables_dir), message_actions(spark, tables_dir), as_of, table, tsv_path=tsv_path
+        spark, feed_actions(spark, tables_dir), message_actions(spark, tables_dir), as_of, table,
+        tsv_path=tsv_path, profiles_path=profiles_path,
     )
 
 

@@ -75,3 +75,17 @@ def test_noisy_pre_period_gives_wide_interval(spark):
     eff = impact.intervention_effect(s, (dt.date(2025, 1, 1), dt.date(2025, 1, 14)), (dt.date(2025, 1, 15), dt.date(2025, 1, 21))).first()
     assert eff.abs_effect_lower < 0 < eff.abs_effect_upper and not eff.excludes_zero
     assert math.isfinite(eff.abs_effect_cum_upper)
+
+
+def test_many_series_with_null_keys(spark):
+    rows = []
+    for seg, slope in (("a", 2.0), (None, -1.0)):
+        for i in range(20):
+            rows.append((seg, dt.date(2025, 1, 1) + dt.timedelta(days=i), 50.0 + slope * i))
+    s = spark.createDataFrame(rows, "seg string, day date, y double")
+    fits = FC.fit_trend_models(s, ["seg"], "y", [(1, "linear", ()), (4, "loglinear", ())])
+    fc = FC.forecast(fits, FC.future_frame(s, ["seg"], 5), ["seg"]).collect()
+    assert len(fc) == 2 * 2 * 5
+    first = {(r.seg, r.model): r.prediction for r in fc if r.horizon == 1}
+    assert first[("a", 1)] == pytest.approx(50.0 + 2.0 * 20, abs=1.0)
+    assert first[(None, 1)] == pytest.approx(50.0 - 1.0 * 20, abs=1.0)
