@@ -5,7 +5,8 @@ User 1 (iOS, 0, 20): views on the 1st, the 7th at 23:59:59 and the 8th at
 User 2 (Android, 1, 30): view on the 1st; 1 view and 1 like on the 16th; two
 messages to 1 on the 16th.  User 3 (Android, 0, 30): view on the 9th; a like
 and no view on the 16th; one message to 1 on the 16th.  User 4 (iOS, 1, 20):
-no feed rows; one message to 1 on the 9th.  Times are noon unless given."""
+no feed rows; one message to 1 on the 9th.  Times are noon unless given.
+The users and their events are made up for the tests."""
 
 from __future__ import annotations
 
