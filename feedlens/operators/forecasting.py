@@ -125,22 +125,27 @@ def backtest_folds(series: DataFrame, min_train: int = 7, step: int = 7, horizon
     return rows.select(*keys, "window", F.col("fold").cast("int").alias("fold"), day, role.alias("role")).where(F.col("role").isNotNull())
 
 
-def _fit_group_function(key_fields: Sequence[T.StructField], phi: float):
-    """Build the per-group fitting function.  Everything it uses is defined
-    inside, so Python workers need only numpy and pandas."""
+def _fit_group_function(key_fields: Sequence[T.StructField], phi: float, specs):
+    """Build the per-series fitting function, which fits every spec to one
+    series.  Everything it uses is defined inside, so Python workers need only
+    numpy and pandas."""
     key_names = [f.name for f in key_fields]
+    specs = [(int(m), str(tr), tuple(r)) for m, tr, r in specs]
 
     def fit(pdf):
-        import numpy as np
         import pandas as pd
 
         pdf = pdf.sort_values("day")
+        return pd.DataFrame([fit_one(pdf, m, tr, regs) for m, tr, regs in specs])
+
+    def fit_one(pdf, model, trend, regs):
+        import numpy as np
+
         y = pdf["y"].to_numpy(dtype=float)
         n = len(y)
         first_day, last_day = pdf["day"].iloc[0], pdf["day"].iloc[-1]
         t = np.array([(d - first_day).days for d in pdf["day"]], dtype=float)
-        trend = pdf["trend"].iloc[0]
-        regs = [r for r in str(pdf["regressors"].iloc[0]).split(",") if r]
+        regs = list(regs)
         y_mean = float(y.mean())
         y_sd = float(y.std(ddof=1)) if n > 1 else 0.0
         yz = (y - y_mean) / y_sd if y_sd > 0 else np.zeros(n)
@@ -184,13 +189,13 @@ def _fit_group_function(key_fields: Sequence[T.StructField], phi: float):
         sigma = float(np.sqrt(err / max(n - 1, 1)))
         row = {k: pdf[k].iloc[0] for k in key_names}
         row.update(
-            model=int(pdf["model"].iloc[0]), trend=trend, regressors=",".join(regs), n_train=n,
+            model=model, trend=trend, regressors=",".join(regs), n_train=n,
             first_day=first_day, last_day=last_day, y_mean=y_mean, y_sd=y_sd, dau_mean=dau_mean, dau_sd=dau_sd,
             intercept=float(coef[0]), trend_coef=float(coef[1]), coef_dau=float(beta_reg.get("dau", 0.0)),
             coef_anomaly=float(beta_reg.get("anomaly", 0.0)), alpha=a, beta=b, phi=phi,
             level=float(lvl), slope=float(slp), sigma=sigma, sse=float(err),
         )
-        return pd.DataFrame([row])
+        return row
 
     return fit
 
@@ -207,14 +212,13 @@ def fit_trend_models(
 
     Each series is standardised inside its own training rows, so a backtest
     fold never sees its test days."""
-    spec_arr = F.array(*[
-        F.struct(F.lit(m).alias("model"), F.lit(tr).alias("trend"), F.lit(",".join(r)).alias("regressors")) for m, tr, r in specs
-    ])
     extra = [c for c in ("dau", "anomaly") if c in train.columns]
-    rows = train.select(*keys, "day", F.col(target).cast("double").alias("y"), *[F.col(c).cast("double").alias(c) for c in extra], F.inline(spec_arr))
+    rows = train.select(*keys, "day", F.col(target).cast("double").alias("y"), *[F.col(c).cast("double").alias(c) for c in extra])
     key_fields = [train.schema[k] for k in keys]
     schema = T.StructType(key_fields + FIT_FIELDS)
-    return rows.groupBy(*keys, "model").applyInPandas(_fit_group_function(key_fields, phi), schema)
+    # One group per series, fitting every spec in the same call: a series is
+    # shipped to Python once, however many models it gets.
+    return rows.groupBy(*keys).applyInPandas(_fit_group_function(key_fields, phi, specs), schema)
 
 
 def _damped_sum(phi: Column, h: Column) -> Column:
