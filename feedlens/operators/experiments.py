@@ -95,8 +95,10 @@ def histogram(values: DataFrame, value: str, group: str, bins: int = 50, lo: Col
     Bin b holds lo + b*w <= x < lo + (b+1)*w; x = hi falls in the last bin,
     and all values fall in bin 0 when hi = lo.  Empty bins are included."""
     v = values.where(F.col(value).isNotNull())
-    lo = v.agg(F.min(value)).scalar() if lo is None else lo
-    hi = v.agg(F.max(value)).scalar() if hi is None else hi
+    if lo is None or hi is None:
+        bounds = v.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+        lo = bounds["lo"] if lo is None else lo
+        hi = bounds["hi"] if hi is None else hi
     width = (hi - lo) / F.lit(bins)
     b = F.when(hi > lo, F.least(F.floor((F.col(value) - lo) / width).cast("int"), F.lit(bins - 1))).otherwise(0)
     counts = v.groupBy(group, b.alias("bin")).agg(F.count(F.lit(1)).alias("users"))
@@ -115,15 +117,17 @@ def welch_test(values: DataFrame, by: Sequence[str] = (), value: str = "value")
     """Welch's t-test per ``by`` group on rows labelled side 'control' or
     'treatment'; NULL values are left out.  Returns n, mean, t, df and p."""
     v = values.where(F.col(value).isNotNull())
-    stats = v.groupBy(*by, "side").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("var")
-    )
 
-    def pick(side: str, c: str) -> Column:
-        return F.max(F.when(F.col("side") == side, F.col(c)))
+    def of(side: str) -> Column:
+        return F.when(F.col("side") == side, F.col(value))
 
-    per = stats.groupBy(*by).agg(
-        *[pick(s, c).alias(f"{c}_{s}") for s in (CONTROL, TREATMENT) for c in ("n", "mean", "var")]
+    # Both arms' moments in one aggregation, a single shuffle for all groups.
+    per = v.groupBy(*by).agg(
+        *[
+            agg(of(side)).alias(f"{name}_{side}")
+            for side in (CONTROL, TREATMENT)
+            for name, agg in (("n", F.count), ("mean", F.avg), ("var", F.var_samp))
+        ]
     )
     n_c = F.coalesce(F.col("n_control"), F.lit(0)).cast("bigint")
     n_t = F.coalesce(F.col("n_treatment"), F.lit(0)).cast("bigint")
@@ -154,7 +158,8 @@ def _less_than_counts(counts: DataFrame, keys: Sequence[str], value: str, count:
         bounds = counts.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
         c, lo, hi = counts.join(F.broadcast(bounds), keys, "left"), F.col("_lo"), F.col("_hi")
     else:
-        c, lo, hi = counts, counts.agg(F.min(value)).scalar(), counts.agg(F.max(value)).scalar()
+        bounds = counts.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+        c, lo, hi = counts, bounds["lo"], bounds["hi"]
     span = hi - lo
     rng = F.when(span > 0, F.least(F.floor((F.col(value) - lo) / span * buckets).cast("int"), F.lit(buckets - 1))).otherwise(0)
     c = c.withColumn("_rng", rng)

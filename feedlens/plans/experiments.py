@@ -145,7 +145,8 @@ def bucket_tests(
 ) -> DataFrame:
     """Welch and Mann-Whitney tests on bucket CTRs."""
     b = X.bucketize(_units(spark, tables_dir, start, end, (control, treatment)), buckets)
-    vals = X.two_arm_values(b, control, treatment, "bucket_ctr")
+    # At most arms x buckets rows, read by both tests.
+    vals = materialize(X.two_arm_values(b, control, treatment, "bucket_ctr"))
     w = X.welch_test(vals).select(F.lit("welch").alias("method"), "n_control", "n_treatment", F.col("t").alias("statistic"), "p_value")
     m = X.mann_whitney_test(vals).select(F.lit("mann_whitney").alias("method"), "n_control", "n_treatment", F.col("u").alias("statistic"), "p_value")
     return w.unionByName(m)
@@ -159,7 +160,7 @@ def ab_test_report(
     u = _units(spark, tables_dir, start, end, (control, treatment))
     ctr = X.two_arm_values(u, control, treatment, "ctr")
     smooth = X.two_arm_values(X.smoothed_ratio(u, alpha), control, treatment, "smoothed_ctr")
-    bvals = X.two_arm_values(X.bucketize(u, buckets), control, treatment, "bucket_ctr")
+    bvals = materialize(X.two_arm_values(X.bucketize(u, buckets), control, treatment, "bucket_ctr"))
     cols = ["method", "statistic", "p_value", "n_control", "n_treatment"]
 
     def welch(v: DataFrame, name: str) -> DataFrame:
