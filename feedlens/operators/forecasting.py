@@ -243,7 +243,9 @@ def forecast(models: DataFrame, future: DataFrame, keys: Sequence[str], level: f
     ``future`` holds keys, day and the regressors' values (dau, anomaly).  The
     point forecast is trend + regressors + level + damped slope, scaled back;
     the variance is that of additive damped-trend smoothing at the horizon."""
-    j = join_on_keys(future, models, list(keys)) if keys else future.join(F.broadcast(models), how="inner")
+    if not keys:
+        raise ValueError("keys must name the series columns shared by models and future")
+    j = join_on_keys(future, models, list(keys))
     t = F.datediff("day", "first_day").cast("double")
     h = F.datediff("day", "last_day")
     g = F.when(F.col("trend") == "linear", t).otherwise(F.log1p(t))
