@@ -380,10 +380,12 @@ def resample_units(
     Each unit gets a hash-uniform key per iteration and a sample is the n
     smallest keys.  Units are copied once per block of iterations and
     shuffled by (block, arm); each task then generates its block's
-    iterations locally, keeps keys below a threshold with a wide margin above
-    n / arm size, and ranks them without another shuffle.  Any (iteration,
-    arm) left with fewer than n candidates is redrawn exactly from all of the
-    arm's units, so no sample is ever short.
+    iterations locally and keeps keys under an upper threshold a few standard
+    deviations above n / arm size.  Keys under a matching lower threshold are
+    taken as they are, and only the narrow band between the two is ranked,
+    without another shuffle.  Any (iteration, arm) where the counts fall
+    outside the margins is redrawn exactly from all of the arm's units, so no
+    sample is ever short or wrong.
 
     Raises ValueError when n exceeds an arm's units.  The draw depends only on
     the seed, never on partitioning."""
@@ -393,10 +395,13 @@ def resample_units(
     for a in arms:
         if sizes.get(a, 0) < n:
             raise ValueError(f"sample size {n} exceeds the {sizes.get(a, 0)} units of arm {a}")
-    thr = None
+    lo_thr = hi_thr = None
     for a in arms:
-        t = min(1.0, (n + margin_sd * math.sqrt(n) + 20) / sizes[a])
-        thr = F.when(F.col("exp_group") == a, F.lit(t)) if thr is None else thr.when(F.col("exp_group") == a, F.lit(t))
+        spread = margin_sd * math.sqrt(n) + 20
+        lo_t, hi_t = max(0.0, (n - spread) / sizes[a]), min(1.0, (n + spread) / sizes[a])
+        arm = F.col("exp_group") == a
+        lo_thr = F.when(arm, F.lit(lo_t)) if lo_thr is None else lo_thr.when(arm, F.lit(lo_t))
+        hi_thr = F.when(arm, F.lit(hi_t)) if hi_thr is None else hi_thr.when(arm, F.lit(hi_t))
     per_block = math.ceil(iterations / max(1, min(blocks, iterations)))
     n_blocks = math.ceil(iterations / per_block)
     key = hash_uniform(seed, F.col("iteration"), F.col("exp_group"), F.col("user_id"))
@@ -405,21 +410,31 @@ def resample_units(
     first = F.col("_b") * per_block
     last = F.least(first + per_block, F.lit(iterations)) - 1
     cand = blocked.select("*", F.explode(F.sequence(first, last)).alias("iteration"))
-    cand = cand.withColumn("_k", key).where(F.col("_k") < thr)
+    cand = cand.withColumn("_k", key).where(F.col("_k") < hi_thr)
     group = ["_b", "exp_group", "iteration"]
-    ranked = cand.select("*", F.row_number().over(Window.partitionBy(*group).orderBy("_k", "user_id")).alias("_r"))
-    full = cand.groupBy(*group).agg(F.count(F.lit(1)).alias("_m")).where(F.col("_m") >= n).select("iteration", "exp_group")
+    sure = F.col("_k") < lo_thr
+    # Keys under the lower threshold are in the sample whenever there are at
+    # most n of them; only the band between the thresholds is ranked, for the
+    # places left.  Groups where either count falls outside are redrawn.
+    counts = cand.groupBy(*group).agg(F.count_if(sure).alias("_lo"), F.count(F.lit(1)).alias("_all"))
+    ok = counts.where((F.col("_lo") <= n) & (F.col("_all") >= n)).select(
+        "iteration", "exp_group", (F.lit(n) - F.col("_lo")).alias("_need")
+    )
+    # At most iterations x arms rows.
+    ok = F.broadcast(ok)
+    certain = cand.where(sure).join(ok, ["iteration", "exp_group"], "left_semi")
+    band = cand.where(~sure).join(ok, ["iteration", "exp_group"], "inner")
+    band = band.select("*", F.row_number().over(Window.partitionBy(*group).orderBy("_k", "user_id")).alias("_r"))
+    band = band.where(F.col("_r") <= F.col("_need"))
     grid = base.sparkSession.range(iterations).select(
         F.col("id").cast("int").alias("iteration"), F.explode(F.array(*[F.lit(a) for a in arms])).alias("exp_group")
     )
-    # At most iterations x arms rows, and almost always none.
-    short = F.broadcast(grid.join(full, ["iteration", "exp_group"], "left_anti"))
-    fast = ranked.where(F.col("_r") <= n).join(short, ["iteration", "exp_group"], "left_anti")
+    short = F.broadcast(grid.join(ok, ["iteration", "exp_group"], "left_anti"))
     redraw = base.join(short, "exp_group", "inner").withColumn("_k", key)
     order = Window.partitionBy("iteration", "exp_group").orderBy("_k", "user_id")
     redraw = redraw.select("*", F.row_number().over(order).alias("_r")).where(F.col("_r") <= n)
     cols = ["iteration", "exp_group", "user_id", "ctr"]
-    return fast.select(*cols).unionByName(redraw.select(*cols))
+    return certain.select(*cols).unionByName(band.select(*cols)).unionByName(redraw.select(*cols))
 
 
 def aa_pvalues(samples: DataFrame, control: int, treatment: int) -> DataFrame:

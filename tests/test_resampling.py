@@ -83,3 +83,17 @@ def test_aa_false_positive_rate_is_calibrated(spark):
     assert 2.5 <= rate <= 7.5
     hist = X.pvalue_histogram(p).collect()
     assert len(hist) == 50 and sum(r["count"] for r in hist) == 1000
+
+
+def test_resample_equals_ranking_every_unit(spark):
+    from pyspark.sql import Window
+
+    from feedlens.functions.columns import hash_uniform
+
+    u = _units(spark).where(F.col("ctr").isNotNull())
+    got = X.resample_units(u, (2, 3), iterations=30, n=40, seed=13)
+    every = u.select("exp_group", "user_id", "ctr", F.explode(F.sequence(F.lit(0), F.lit(29))).alias("iteration"))
+    every = every.withColumn("_k", hash_uniform(13, F.col("iteration"), F.col("exp_group"), F.col("user_id")))
+    w = Window.partitionBy("iteration", "exp_group").orderBy("_k", "user_id")
+    want = every.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 40).select("iteration", "exp_group", "user_id", "ctr")
+    assert sorted(got.collect()) == sorted(want.collect())
