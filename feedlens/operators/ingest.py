@@ -51,8 +51,10 @@ def split_valid(rows: DataFrame, checks: list[tuple[Column, str]], dedupe: bool
     if dedupe:
         # One range shuffle on (day, user, time) serves both the dedupe (exact
         # repeats share these keys) and the date-partitioned write: each task
-        # holds a contiguous slice of days, and a heavy day or user is split
-        # across tasks by time.
+        # holds a contiguous slice of days, so a day lands in few files whose
+        # user and time statistics let later filtered reads skip row groups,
+        # and a heavy day or user is split across tasks by time.  The price is
+        # the sampling pass that sets the range bounds.
         valid = valid.repartitionByRange("event_date", "user_id", "time").distinct()
     bad = tagged.where(F.col("reason").isNotNull())
     return valid, bad
