@@ -54,3 +54,16 @@ def test_sql_template_equals_dataframe_operator(spark, data_dir):
     via_df = X.experiment_units(feed_actions(spark, d), "2025-03-24", "2025-03-30", [1, 2])
     cols = ["exp_group", "user_id", "likes", "views", "ctr"]
     assert sorted(via_sql.select(*cols).collect()) == sorted(via_df.select(*cols).collect())
+
+
+def test_snapshot_backed_load_reads_one_day(spark, data_dir):
+    from feedlens.operators import etl
+    from feedlens.sources import message_actions
+
+    d = f"{data_dir}/sf0.001"
+    feed, msgs = feed_actions(spark, d), message_actions(spark, d)
+    prior = etl.profile_snapshot(feed, msgs, "2025-04-12")
+    measures = etl.user_daily_measures(feed, msgs, "2025-04-13", "2025-04-13", prior=prior)
+    plan = _plan(etl.dimension_slices(measures))
+    lower = re.findall(r"GreaterThanOrEqual\(time,2025-04-13T00:00\)", plan)
+    assert len(lower) == 2, "both logs should be read from the loaded day on"
