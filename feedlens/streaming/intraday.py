@@ -73,12 +73,15 @@ def messenger_windows_stream(messages: DataFrame, width: str = "15 minutes", wat
     return agg.select("window_start", "window_end", "senders", "messages", ratio("messages", "senders").alias("messages_per_sender"))
 
 
+def _file_sink(stream: DataFrame, output: str, checkpoint: str, partition_by: list | None = None):
+    w = stream.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).outputMode("append")
+    return w.partitionBy(*partition_by) if partition_by else w
+
+
 def run_to_files(stream: DataFrame, output: str, checkpoint: str, partition_by: list | None = None, until_stopped_after: int | None = None):
     """Run a stream into a Parquet file sink until the available input is
     consumed (or, for restart drills, until ``until_stopped_after`` batches)."""
-    w = stream.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).outputMode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
+    w = _file_sink(stream, output, checkpoint, partition_by)
     if until_stopped_after is None:
         q = w.trigger(availableNow=True).start()
         q.awaitTermination()
@@ -138,5 +141,14 @@ def ingest_stream(
     tagged = ingest.with_reason(feed, ingest.feed_checks())
     valid = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("event_date", event_day("time"))
     bad = tagged.where(F.col("reason").isNotNull())
+    if until_stopped_after is None:
+        # Both sinks consume the available input side by side.
+        queries = [
+            _file_sink(valid, valid_path, f"{checkpoint}/valid", ["event_date"]).trigger(availableNow=True).start(),
+            _file_sink(bad, quarantine_path, f"{checkpoint}/quarantine").trigger(availableNow=True).start(),
+        ]
+        for q in queries:
+            q.awaitTermination()
+        return
     run_to_files(valid, valid_path, f"{checkpoint}/valid", ["event_date"], until_stopped_after)
     run_to_files(bad, quarantine_path, f"{checkpoint}/quarantine", None, until_stopped_after)
