@@ -11,8 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Shares of one digest group; at most 64, one bit each in a long.
-SALTS = 64
+from feedlens.llm.groups import combine, per_share, share_of
 
 
 def normalised(text: Column) -> Column:
@@ -31,25 +30,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     towards the group's size and are kept or dropped together.  A row without
     an id is never kept."""
     text = normalised(F.col("text"))
-    rows = docs.select(
+    rows = docs.select("doc_id", text.alias("body"), F.sha2(text, 256).alias("text_sha256"), F.xxhash64(text).alias("check"))
+    groups = combine(rows, ["text_sha256", "check", "body"], "doc_id")
+    winners = groups.select("text_sha256", "check", per_share(F.col("shares")).alias("share"), "keep_id", "group_size")
+    members = rows.select("doc_id", "text_sha256", "check", share_of(F.col("doc_id")).alias("share"))
+    return members.join(winners, ["text_sha256", "check", "share"]).select(
         "doc_id",
-        text.alias("body"),
-        F.sha2(text, 256).alias("text_sha256"),
-        F.xxhash64(text).alias("check"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"),
-    )
-    shares = rows.groupBy("text_sha256", "check", "salt", "body").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("n")
-    )
-    groups = shares.groupBy("text_sha256", "check", "body").agg(
-        F.max("keep_id").alias("keep_id"),
-        F.sum("n").alias("group_size"),
-        F.expr("bit_or(shiftleft(1L, salt))").alias("salts"),
-    )
-    # One row per share again: a member looks up its own share, so the rows of
-    # a large group spread over all its salts.
-    share = F.expr(f"explode(filter(sequence(0, {SALTS - 1}), s -> (shiftrightunsigned(salts, s) & 1) = 1))")
-    winners = groups.select("text_sha256", "check", share.alias("salt"), "keep_id", "group_size")
-    return rows.drop("body").join(winners, ["text_sha256", "check", "salt"]).select(
-        "doc_id", "keep_id", "group_size", F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"), "text_sha256"
+        "keep_id",
+        "group_size",
+        F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"),
+        "text_sha256",
     )

@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import exact_dedup, mixing, packing, sharding, simhash, toxicity
+from feedlens.llm import archive, exact_dedup, mixing, neighbours, packing, personal_data, sharding, simhash, toxicity
 from feedlens.llm.storage import stored
+from feedlens.plans.workspace import run_folder
 
 TOKENIZER = "word_bpe_49k.json"
 SHARDS = 24
@@ -31,6 +32,19 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The pages as read back from a web archive written for them."""
+    folder = run_folder(spark, "archive")
+    archive.write_archive(spark.read.parquet(f"{tables}/pages.parquet"), folder)
+    return archive.read_pages(spark, folder)
+
+
 def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Each document with the copy that stays and the size of its group."""
     return exact_dedup.exact_duplicates(documents(spark, tables))
@@ -50,6 +64,13 @@ def document_shards(spark: SparkSession, tables: str, shards: int = SHARDS) -> D
     )
 
 
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """The personal data found in each document."""
+    docs = documents(spark, tables)
+    found = personal_data.find(F.col("text"), personal_data.train(docs))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
 def mixture(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document the mix takes."""
     sizes = documents(spark, tables).select("doc_id", "source", mixing.words(F.col("text")).alias("size"))

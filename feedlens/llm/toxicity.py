@@ -86,6 +86,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def _without_copies(docs: list[np.ndarray]) -> list[np.ndarray]:
+    """One text of each group of near copies, which would otherwise outvote others.
+
+    Texts count as copies if the same eight features come first in a scrambled
+    order; that holds for most pairs that differ in a few words."""
+    first = {np.sort(x * 2654435761 % (1 << 32))[:8].tobytes(): x for x in reversed(docs)}
+    return list(first.values())[::-1]
+
+
 def fit(
     positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400, rate: float = 0.1, decay: float = 3e-4
 ) -> ToxicityModel:
@@ -97,6 +106,7 @@ def fit(
     ones, and that by more than chance, get a weight; the clean share follows
     from the unlabelled texts and the prior.  Without toxic or unlabelled texts
     the model calls everything clean."""
+    positive, unlabelled = _without_copies(positive), _without_copies(unlabelled)
     if not positive or not unlabelled:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -10.0)
     share = [np.bincount(np.concatenate(x), minlength=BUCKETS) / len(x) for x in (positive, unlabelled)]
