@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.groups import combine, per_share, share_of
+from feedlens.llm.storage import stored
 
 #: Copies of payloads of at least this many bytes become revisit records.
 REVISIT_BYTES = 1000
@@ -50,10 +51,14 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     the response and the others revisit it; smaller ones are all responses.
     Null html is an empty payload.  ``date`` is the capture date of all rows."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("sha256"))
-    combine(rows, ["sha256", "payload"], "page_id").write.parquet(f"{folder}/payloads")
-    stored = pages.sparkSession.read.parquet(f"{folder}/payloads")
-    first = stored.select("sha256", per_share(F.col("shares")).alias("share"), "keep_id")
+    row = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("row")
+    rows = pages.select("page_id", "url", row, payload.alias("payload"), F.sha2(payload, 256).alias("sha256"))
+    groups = stored(combine(rows.select("sha256", "page_id"), ["sha256"], "page_id"), "payload-groups")
+    # The payload is taken from one page of its group; copies of that row are one.
+    owner = groups.select(F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("row"), "sha256", "keep_id", "shares")
+    contents = rows.select("row", "sha256", "payload").join(owner, ["row", "sha256"]).distinct()
+    contents.drop("row").write.option("compression", "zstd").parquet(f"{folder}/payloads")
+    first = groups.select("sha256", per_share(F.col("shares")).alias("share"), "keep_id")
     records = rows.select(
         "page_id",
         "url",
