@@ -32,7 +32,9 @@ def user_latest_profiles(
     """One row per acting user: each attribute's latest non-NULL value over both
     logs, and last_seen.  Receivers who never act get no row."""
     aggs = [latest_value(a).alias(a) for a in attributes]
-    prof = acting_rows(feed, messages).groupBy("user_id").agg(*aggs, F.max("time").alias("last_seen"))
+    # The log is reduced by hashing; only a user's few attribute sets are sorted.
+    seen = acting_rows(feed, messages).groupBy("user_id", *attributes).agg(F.max("time").alias("time"))
+    prof = seen.groupBy("user_id").agg(*aggs, F.max("time").alias("last_seen"))
     return prof.select("user_id", *[F.col(f"{a}.v").alias(a) for a in attributes], "last_seen")
 
 

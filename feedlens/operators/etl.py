@@ -51,7 +51,8 @@ def user_message_stats(messages: DataFrame) -> DataFrame:
 def profile_structs(rows: DataFrame, keys: Sequence[str], dimensions: Sequence[str] = PROFILE_DIMENSIONS) -> DataFrame:
     """Per ``keys``: for each dimension the (time, value) struct of its latest
     non-NULL value, the largest value on time ties."""
-    return rows.groupBy(*keys).agg(*[latest_value(d).alias(d) for d in dimensions])
+    seen = rows.groupBy(*keys, *dimensions).agg(F.max("time").alias("time"))
+    return seen.groupBy(*keys).agg(*[latest_value(d).alias(d) for d in dimensions])
 
 
 def profile_snapshot(
@@ -84,16 +85,20 @@ def user_daily_measures(
     end: date | str | None = None,
     dimensions: Sequence[str] = PROFILE_DIMENSIONS,
     prior: DataFrame | None = None,
+    days: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Per user and day in [start, end]: the six measures, a ``feed_rows`` count
+    """Per user and day in [start, end], or on ``days``: the six measures, a ``feed_rows`` count
     and each dimension's latest non-NULL value over the user's rows in both
     logs through that day ('unknown' when there is none).
 
     Message rows without a receiver are ignored everywhere.  Profiles come
-    from a running max per user over day-level structs; rows before ``start``
-    are collapsed to one struct per user first, so the window holds at most
-    the days of the range plus one.  ``prior``, a ``profile_snapshot`` through
-    the day before ``start``, replaces that scan of the history."""
+    from a running max per user over day-level structs; rows of days that are
+    not wanted only feed the profiles and are collapsed to one struct per user
+    and gap between wanted days first.  ``prior``, a ``profile_snapshot``
+    through the day before ``start``, replaces the scan of the history."""
+    if days is not None:
+        days = sorted(days)
+        start, end = days[0], days[-1]
     messages = messages.where(F.col("receiver_id").isNotNull())
     lo = start if prior is not None else None
     feed_r = in_days(feed, lo, end).withColumn("event_date", event_day("time"))
@@ -102,14 +107,26 @@ def user_daily_measures(
     start_d = _as_date(start) if start is not None else None
 
     def in_range(df: DataFrame) -> DataFrame:
+        if days is not None:
+            return df.where(F.col("event_date").isin(*days))
         return df if start_d is None else df.where(F.col("event_date") >= F.lit(start_d))
 
+    # The day before the next wanted one, which is no wanted day itself.
+    gap_end = F.lit(None).cast("date")
+    for d in reversed(days or [start_d] if start_d is not None else []):
+        gap_end = F.when(F.col("event_date") < F.lit(d), F.lit(d - timedelta(days=1))).otherwise(gap_end)
+
     zero = F.lit(0).cast("bigint")
-    nulls = [F.lit(None).alias(d) for d in dims]
-    feed_part = in_range(feed_r).groupBy("event_date", "user_id").agg(
+    # Counts per attribute set first, by hashing, so that only those few rows are
+    # sorted for the latest values.
+    feed_sets = in_range(feed_r).groupBy("event_date", "user_id", *dims).agg(
         F.count(F.lit(1)).alias("feed_rows"),
         F.count_if(is_view()).alias("views"),
         F.count_if(is_like()).alias("likes"),
+        F.max("time").alias("time"),
+    )
+    feed_part = feed_sets.groupBy("event_date", "user_id").agg(
+        *[F.sum(m).alias(m) for m in ("feed_rows", "views", "likes")],
         *[latest_value(d).alias(d) for d in dims],
     )
     feed_part = feed_part.select(
@@ -120,8 +137,11 @@ def user_daily_measures(
     # Messages are read once: the edges carry the sender's latest profile
     # structs, and each edge is emitted for both of its ends.
     struct_type = feed_part.schema
-    edges = in_range(msg_r).groupBy("event_date", "user_id", "receiver_id").agg(
-        F.count(F.lit(1)).alias("n"), *[latest_value(d).alias(d) for d in dims]
+    edge_sets = in_range(msg_r).groupBy("event_date", "user_id", "receiver_id", *dims).agg(
+        F.count(F.lit(1)).alias("n"), F.max("time").alias("time")
+    )
+    edges = edge_sets.groupBy("event_date", "user_id", "receiver_id").agg(
+        F.sum("n").alias("n"), *[latest_value(d).alias(d) for d in dims]
     )
     one = F.lit(1).cast("bigint")
     ends = F.array(
@@ -142,14 +162,13 @@ def user_daily_measures(
     parts = [feed_part, deg]
     if start_d is not None:
         if prior is None:
-            before = F.col("event_date") < F.lit(start_d)
-            prior_rows = (
-                feed_r.where(before).select("user_id", "time", *dims)
-                .unionByName(msg_r.where(before).select("user_id", "time", *dims))
-            )
-            prior = profile_structs(prior_rows, ["user_id"], dims)
+            other = feed_r.select("event_date", "user_id", "time", *dims).unionByName(msg_r.select("event_date", "user_id", "time", *dims))
+            other = other.where(~F.col("event_date").isin(*days) if days is not None else F.col("event_date") < F.lit(start_d))
+            prior = profile_structs(other.withColumn("event_date", gap_end), ["event_date", "user_id"], dims)
+        else:
+            prior = prior.withColumn("event_date", F.lit(start_d - timedelta(days=1)))
         prior = prior.select(
-            F.lit(start_d - timedelta(days=1)).alias("event_date"), "user_id",
+            "event_date", "user_id",
             *[zero.alias(c) for c in ("feed_rows", "views", "likes")],
             *[zero.alias(c) for c in ("messages_received", "messages_sent", "users_received", "users_sent")], *dims,
         )
@@ -209,7 +228,12 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_slice_table(spark: SparkSession, target: str) -> DataFrame:
-    """The slice table at ``target`` with its declared schema."""
+    """The slice table at ``target`` with its declared schema, without the
+    marker rows of days that were loaded and had no qualifying users."""
+    return _stored_slices(spark, target).where(F.col("dimension").isNotNull())
+
+
+def _stored_slices(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(schemas.ACTIVITY_SLICES).parquet(target).select(*schemas.ACTIVITY_SLICES.fieldNames())
 
 
@@ -223,13 +247,22 @@ def create_slice_table(spark: SparkSession, target: str, initial: DataFrame | No
     rows.select(*schemas.ACTIVITY_SLICES.fieldNames()).write.mode("errorifexists").partitionBy("event_date").parquet(target)
 
 
-def write_slices(spark: SparkSession, slices: DataFrame, target: str, tsv_path: str | None = None) -> None:
-    """Load slice rows: create the table if needed, then replace exactly the
-    days present in ``slices`` (dynamic partition overwrite), so a rerun of a
-    day leaves the table unchanged.  Optionally also export them as
-    tab-separated text with a header."""
+def write_slices(spark: SparkSession, slices: DataFrame, target: str, days: Sequence[date], tsv_path: str | None = None) -> None:
+    """Load the slice rows of ``days``: create the table if needed, then replace
+    exactly these days' partitions, so a rerun leaves the table unchanged.
+
+    A day without rows gets one row without a dimension in place of what it
+    held, which readers leave out.  Spark moves the new partitions into place
+    when all are written, so a failed run leaves the table as it was.
+    Optionally the rows are also exported as tab-separated text with a header."""
     create_slice_table(spark, target)
-    out = slices.select(*schemas.ACTIVITY_SLICES.fieldNames())
+    names = schemas.ACTIVITY_SLICES.fieldNames()
+    rows = slices.where(F.col("event_date").isin(*days)).select(*names)
+    loaded = spark.createDataFrame([(d,) for d in days], "event_date date")
+    measures = F.struct(*[n for n in names if n != "event_date"])
+    # One row per day on the left; a day has a handful of slices.
+    found = rows.groupBy("event_date").agg(F.collect_list(measures).alias("_rows"))
+    out = loaded.join(found, "event_date", "left").select("event_date", F.inline_outer("_rows")).select(*names)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -237,9 +270,8 @@ def write_slices(spark: SparkSession, slices: DataFrame, target: str, tsv_path:
         .parquet(target)
     )
     if tsv_path is not None:
-        out.orderBy("event_date", "dimension", "dimension_value").write.mode("overwrite").csv(
-            tsv_path, sep="\t", header=True
-        )
+        stored = read_slice_table(spark, target).where(F.col("event_date").isin(*days))
+        stored.orderBy("event_date", "dimension", "dimension_value").write.mode("overwrite").csv(tsv_path, sep="\t", header=True)
 
 
 def run_daily_etl(
@@ -263,20 +295,25 @@ def run_daily_etl(
     prior = None
     if profiles_path is not None:
         previous = f"{profiles_path}/through={start - timedelta(days=1)}"
-        if _path_exists(spark, previous):
+        if _path_exists(spark, f"{previous}/_SUCCESS"):  # a stopped run leaves none
             prior = spark.read.parquet(previous)
     measures = user_daily_measures(feed, messages, start, end, prior=prior)
-    write_slices(spark, dimension_slices(measures), target, tsv_path)
+    loaded = [start + timedelta(days=i) for i in range(days)]
+    write_slices(spark, dimension_slices(measures), target, loaded, tsv_path)
     if profiles_path is not None:
         snap = profile_snapshot(feed, messages, end, prior=prior, since=start)
         snap.write.mode("overwrite").parquet(f"{profiles_path}/through={end}")
     return read_slice_table(spark, target).where(F.col("event_date").between(F.lit(start), F.lit(end)))
 
 
+def loaded_days(slice_table: DataFrame) -> set[date]:
+    return {r[0] for r in slice_table.select("event_date").distinct().collect()}
+
+
 def missing_days(slice_table: DataFrame, as_of: date | str) -> list[date]:
     """Dates from the table's first loaded day to the day before ``as_of`` that
     have no row.  Only the distinct dates (one per loaded day) reach the driver."""
-    loaded = {r[0] for r in slice_table.select("event_date").distinct().collect()}
+    loaded = loaded_days(slice_table)
     if not loaded:
         return []
     last = _as_date(as_of) - timedelta(days=1)
@@ -288,41 +325,55 @@ def missing_days(slice_table: DataFrame, as_of: date | str) -> list[date]:
     return out
 
 
+def load_days(spark: SparkSession, feed: DataFrame, messages: DataFrame, target: str, days: Sequence[date]) -> None:
+    """Compute ``days`` from the logs and put them into the slice table."""
+    if days:
+        write_slices(spark, dimension_slices(user_daily_measures(feed, messages, days=days)), target, days)
+
+
 def backfill_missing_days(
     spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of: date | str, target: str
 ) -> DataFrame:
     """Load every day the slice table lacks, from its first loaded day to the
-    day before ``as_of``, and return the rows added.  Loaded days are left
-    untouched, so a second run adds nothing."""
-    days = missing_days(read_slice_table(spark, target), as_of)
-    if not days:
-        return spark.createDataFrame([], schemas.ACTIVITY_SLICES)
-    lits = [F.lit(d) for d in days]
-    new_rows = slices_for_days(feed, messages, min(days), max(days)).where(F.col("event_date").isin(*lits))
-    write_slices(spark, new_rows, target)
-    return read_slice_table(spark, target).where(F.col("event_date").isin(*lits))
+    day before ``as_of``, and return the rows added.  Loaded days are neither
+    computed nor touched, so a second run adds nothing."""
+    days = missing_days(_stored_slices(spark, target), as_of)
+    load_days(spark, feed, messages, target, days)
+    table = read_slice_table(spark, target)
+    return table.where(F.col("event_date").isin(*days)) if days else table.limit(0)
 
 
 def upsert_days(
-    spark: SparkSession,
-    feed: DataFrame,
-    messages: DataFrame,
-    current: DataFrame,
-    start: date | str,
-    end: date | str,
-    output: str,
+    spark: SparkSession, feed: DataFrame, messages: DataFrame, target: str, start: date | str, end: date | str
 ) -> DataFrame:
-    """Recompute [start, end] from the logs and merge it into the slice rows
-    ``current``: rows outside the range stay as stored (repeats included),
-    rows inside it are replaced whole, also by nothing for a day without
-    qualifying users.  The merged table is written to ``output``, partitioned
-    by event_date, and returned.  Merging the same range again gives the same
-    table."""
+    """Recompute [start, end] from the logs in the slice table at ``target`` and
+    return the whole table.
+
+    Only the partitions of the range are rewritten: rows outside it stay as
+    stored, repeats included, and a day without qualifying users ends up
+    without rows.  Merging the same range again changes nothing."""
     s, e = _as_date(start), _as_date(end)
-    keep = current.where(~F.col("event_date").between(F.lit(s), F.lit(e)))
-    fresh = slices_for_days(feed, messages, s, e)
-    merged = keep.select(*schemas.ACTIVITY_SLICES.fieldNames()).unionByName(
-        fresh.select(*schemas.ACTIVITY_SLICES.fieldNames())
-    )
-    merged.write.mode("overwrite").partitionBy("event_date").parquet(output)
-    return read_slice_table(spark, output)
+    load_days(spark, feed, messages, target, [s + timedelta(days=i) for i in range((e - s).days + 1)])
+    return read_slice_table(spark, target)
+
+
+def days_to_maintain(slice_table: DataFrame, as_of: date | str, late_days: int = 3) -> dict[date, str]:
+    """The days to load again and why: ``late`` for the ``late_days`` days before
+    ``as_of``, whose log rows may have arrived since; ``missing`` from the table;
+    ``repeated`` if a slice of the day is stored more than once."""
+    yesterday = _as_date(as_of) - timedelta(days=1)
+    twice = slice_table.groupBy("event_date", "dimension", "dimension_value").count().where("count > 1")
+    reasons = {r[0]: "repeated" for r in twice.select("event_date").distinct().collect()}
+    reasons |= {d: "missing" for d in missing_days(slice_table, as_of)}
+    return reasons | {yesterday - timedelta(days=i): "late" for i in range(late_days)}
+
+
+def maintain_slices(
+    spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of: date | str, target: str, log_path: str
+) -> DataFrame:
+    """Load the days that need it into the slice table at ``target``, in place,
+    and return the whole table.  The days and reasons go to ``log_path``."""
+    reasons = days_to_maintain(_stored_slices(spark, target), as_of)
+    load_days(spark, feed, messages, target, sorted(reasons))
+    spark.createDataFrame(sorted(reasons.items()), "event_date date, reason string").write.parquet(log_path)
+    return read_slice_table(spark, target)

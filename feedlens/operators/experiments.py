@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import hash_uniform, is_like, is_view, poisson1, ratio, unsigned_xxhash64_mod
+from feedlens.functions.joins import join_on_keys
 from feedlens.functions.stats import mann_whitney_columns, normal_two_sided, student_t_two_sided, welch_columns
 from feedlens.operators.metrics import in_days
 
@@ -156,7 +157,7 @@ def _less_than_counts(counts: DataFrame, keys: Sequence[str], value: str, count:
         # since a shuffle join on so few keys would gather each group's values
         # in one partition.
         bounds = counts.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-        c, lo, hi = counts.join(F.broadcast(bounds), keys, "left"), F.col("_lo"), F.col("_hi")
+        c, lo, hi = join_on_keys(counts, F.broadcast(bounds), keys), F.col("_lo"), F.col("_hi")
     else:
         bounds = counts.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
         c, lo, hi = counts, bounds["lo"], bounds["hi"]
@@ -168,7 +169,7 @@ def _less_than_counts(counts: DataFrame, keys: Sequence[str], value: str, count:
     offsets = totals.select(*keys, "_rng", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_offset"))
     inner = Window.partitionBy(*keys, "_rng").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     c = c.withColumn("_within", F.coalesce(F.sum(count).over(inner), F.lit(0)))
-    c = c.join(F.broadcast(offsets), [*keys, "_rng"], "left")
+    c = join_on_keys(c, F.broadcast(offsets), [*keys, "_rng"])
     out = c.withColumn("below", F.col("_offset") + F.col("_within"))
     return out.drop("_rng", "_within", "_offset", *(["_lo", "_hi"] if keys else []))
 
@@ -365,76 +366,49 @@ def two_arm_values(df: DataFrame, control: int, treatment: int, value: str) -> D
     )
 
 
-def resample_units(
-    units: DataFrame,
-    arms: Sequence[int],
-    iterations: int,
-    n: int,
-    seed: int,
-    margin_sd: float = 4.0,
-    blocks: int = 256,
-) -> DataFrame:
+def numbered_units(units: DataFrame, buckets: int = 1024) -> DataFrame:
+    """Add ``number``: each arm's units from 0 without gaps, in an order that
+    depends on user_id alone.  Units are numbered within hash buckets, so no
+    task holds an arm; the buckets' offsets are at most ``buckets`` rows an arm."""
+    u = units.withColumn("_b", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+    before = Window.partitionBy("exp_group").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = u.groupBy("exp_group", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = offsets.select("exp_group", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inner = Window.partitionBy("exp_group", "_b").orderBy("user_id")
+    u = u.withColumn("_r", F.row_number().over(inner) - 1).join(F.broadcast(offsets), ["exp_group", "_b"])
+    return u.withColumn("number", F.col("_before") + F.col("_r")).drop("_b", "_r", "_before")
+
+
+def resample_units(units: DataFrame, arms: Sequence[int], iterations: int, n: int, seed: int) -> DataFrame:
     """Per iteration, ``n`` units of each arm drawn uniformly without
     replacement: rows ``(iteration, exp_group, user_id, ctr)``.
 
-    Each unit gets a hash-uniform key per iteration and a sample is the n
-    smallest keys.  Units are copied once per block of iterations and
-    shuffled by (block, arm); each task then generates its block's
-    iterations locally and keeps keys under an upper threshold a few standard
-    deviations above n / arm size.  Keys under a matching lower threshold are
-    taken as they are, and only the narrow band between the two is ranked,
-    without another shuffle.  Any (iteration, arm) where the counts fall
-    outside the margins is redrawn exactly from all of the arm's units, so no
-    sample is ever short or wrong.
+    Each arm's units are numbered once.  An iteration draws ``n`` distinct
+    numbers and looks the units up, so the work grows with the samples and not
+    with iterations x users.
 
     Raises ValueError when n exceeds an arm's units.  The draw depends only on
     the seed, never on partitioning."""
-    import math
-
     sizes = {r[0]: r[1] for r in units.groupBy("exp_group").count().collect()}
     for a in arms:
         if sizes.get(a, 0) < n:
             raise ValueError(f"sample size {n} exceeds the {sizes.get(a, 0)} units of arm {a}")
-    lo_thr = hi_thr = None
-    for a in arms:
-        spread = margin_sd * math.sqrt(n) + 20
-        lo_t, hi_t = max(0.0, (n - spread) / sizes[a]), min(1.0, (n + spread) / sizes[a])
-        arm = F.col("exp_group") == a
-        lo_thr = F.when(arm, F.lit(lo_t)) if lo_thr is None else lo_thr.when(arm, F.lit(lo_t))
-        hi_thr = F.when(arm, F.lit(hi_t)) if hi_thr is None else hi_thr.when(arm, F.lit(hi_t))
-    per_block = math.ceil(iterations / max(1, min(blocks, iterations)))
-    n_blocks = math.ceil(iterations / per_block)
-    key = hash_uniform(seed, F.col("iteration"), F.col("exp_group"), F.col("user_id"))
-    base = units.where(F.col("exp_group").isin(*arms)).select("exp_group", "user_id", "ctr")
-    blocked = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_b")).repartition("_b", "exp_group")
-    first = F.col("_b") * per_block
-    last = F.least(first + per_block, F.lit(iterations)) - 1
-    cand = blocked.select("*", F.explode(F.sequence(first, last)).alias("iteration"))
-    cand = cand.withColumn("_k", key).where(F.col("_k") < hi_thr)
-    group = ["_b", "exp_group", "iteration"]
-    sure = F.col("_k") < lo_thr
-    # Keys under the lower threshold are in the sample whenever there are at
-    # most n of them; only the band between the thresholds is ranked, for the
-    # places left.  Groups where either count falls outside are redrawn.
-    counts = cand.groupBy(*group).agg(F.count_if(sure).alias("_lo"), F.count(F.lit(1)).alias("_all"))
-    ok = counts.where((F.col("_lo") <= n) & (F.col("_all") >= n)).select(
-        "iteration", "exp_group", (F.lit(n) - F.col("_lo")).alias("_need")
-    )
-    # At most iterations x arms rows.
-    ok = F.broadcast(ok)
-    certain = cand.where(sure).join(ok, ["iteration", "exp_group"], "left_semi")
-    band = cand.where(~sure).join(ok, ["iteration", "exp_group"], "inner")
-    band = band.select("*", F.row_number().over(Window.partitionBy(*group).orderBy("_k", "user_id")).alias("_r"))
-    band = band.where(F.col("_r") <= F.col("_need"))
-    grid = base.sparkSession.range(iterations).select(
-        F.col("id").cast("int").alias("iteration"), F.explode(F.array(*[F.lit(a) for a in arms])).alias("exp_group")
-    )
-    short = F.broadcast(grid.join(ok, ["iteration", "exp_group"], "left_anti"))
-    redraw = base.join(short, "exp_group", "inner").withColumn("_k", key)
-    order = Window.partitionBy("iteration", "exp_group").orderBy("_k", "user_id")
-    redraw = redraw.select("*", F.row_number().over(order).alias("_r")).where(F.col("_r") <= n)
-    cols = ["iteration", "exp_group", "user_id", "ctr"]
-    return certain.select(*cols).unionByName(band.select(*cols)).unionByName(redraw.select(*cols))
+
+    def draw(iteration, arm):
+        import numpy as np
+        import pyarrow as pa
+
+        return pa.array([
+            np.random.default_rng([seed, i, a]).choice(sizes[a], n, replace=False, shuffle=False)
+            for i, a in zip(iteration.to_pylist(), arm.to_pylist())
+        ], pa.list_(pa.int64()))
+
+    arm = F.explode(F.array(*[F.lit(a) for a in arms])).alias("exp_group")
+    grid = units.sparkSession.range(iterations).select(F.col("id").cast("int").alias("iteration"), arm)
+    numbers = F.arrow_udf(draw, "array<long>")("iteration", "exp_group")
+    drawn = grid.select("iteration", "exp_group", F.explode(numbers).alias("number"))
+    picked = numbered_units(units.where(F.col("exp_group").isin(*arms)).select("exp_group", "user_id", "ctr"))
+    return drawn.join(picked, ["exp_group", "number"]).select("iteration", "exp_group", "user_id", "ctr")
 
 
 def aa_pvalues(samples: DataFrame, control: int, treatment: int) -> DataFrame:
@@ -462,8 +436,9 @@ def pvalue_histogram(pvalues: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def false_positive_rate(pvalues: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """Iterations and the percentage of them with p <= alpha."""
+    """Iterations and the percentage of them with p <= alpha; an undefined p is
+    none of those."""
     return pvalues.agg(
         F.count(F.lit(1)).alias("iterations"),
-        (F.lit(100.0) * F.avg((F.col("p_value") <= alpha).cast("double"))).alias("false_positive_pct"),
+        (F.lit(100.0) * F.count_if(F.col("p_value") <= alpha) / F.nullif(F.count(F.lit(1)), F.lit(0))).alias("false_positive_pct"),
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.columns import event_day
+from feedlens.functions.joins import join_on_keys
 from feedlens.operators.metrics import in_days
 
 # (model number, trend shape, regressors): the six specifications.
@@ -226,17 +227,6 @@ def _damped_sum(phi: Column, h: Column) -> Column:
     return F.when(phi == 1.0, h.cast("double")).otherwise(phi * (F.lit(1.0) - F.pow(phi, h)) / (F.lit(1.0) - phi))
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating NULL as a key value (segments may be NULL);
-    the key columns come from the left side."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def forecast(models: DataFrame, future: DataFrame, keys: Sequence[str], level: float = Z95) -> DataFrame:
     """Prediction and 95% interval per series, model and future day.
 
@@ -286,13 +276,13 @@ def backtest(series: DataFrame, target: str, keys: Sequence[str] = (), min_train
     fold is fitted on its own training rows; test days use the observed
     regressors."""
     folds = backtest_folds(series, min_train, step, horizon, keys)
-    j = folds.join(series, [*keys, "day"], "inner")
+    j = join_on_keys(folds, series, [*keys, "day"])
     fkeys = [*keys, "window", "fold"]
     fits = fit_trend_models(j.where(F.col("role") == "train"), fkeys, target, specs)
     test = j.where(F.col("role") == "test")
     pred = forecast(fits, test.drop("role", target), fkeys)
     actual = test.select(*fkeys, "day", F.col(target).cast("double").alias("actual"))
-    return pred.join(actual, [*fkeys, "day"], "inner").select(*fkeys, "model", "day", "horizon", "actual", "prediction", "lower", "upper")
+    return join_on_keys(pred, actual, [*fkeys, "day"]).select(*fkeys, "model", "day", "horizon", "actual", "prediction", "lower", "upper")
 
 
 def score_forecasts(predictions: DataFrame, series: DataFrame, target: str, keys: Sequence[str] = (), min_train: int = 7, step: int = 7, horizon: int = 7) -> DataFrame:
@@ -309,23 +299,22 @@ def score_forecasts(predictions: DataFrame, series: DataFrame, target: str, keys
         F.avg(F.try_divide(F.abs(e), F.abs(F.col("actual")))).alias("mape"),
     )
     folds = backtest_folds(series, min_train, step, horizon, keys).where(F.col("role") == "train")
-    tr = folds.join(series.select(*keys, "day", F.col(target).cast("double").alias("y")), [*keys, "day"])
+    tr = join_on_keys(folds, series.select(*keys, "day", F.col(target).cast("double").alias("y")), [*keys, "day"])
     w = Window.partitionBy(*keys, "window", "fold").orderBy("day")
     d = tr.select(*keys, "window", "fold", (F.col("y") - F.lag("y").over(w)).alias("dy"))
     scale = d.groupBy(*keys, "window", "fold").agg(F.avg(F.col("dy") * F.col("dy")).alias("scale"))
     fold_mse = predictions.groupBy(*keys, "window", "fold", "model").agg(F.avg(e * e).alias("fmse"))
-    rmsse = fold_mse.join(scale, [*keys, "window", "fold"]).groupBy(*keys, "window", "model").agg(
+    rmsse = join_on_keys(fold_mse, scale, [*keys, "window", "fold"]).groupBy(*keys, "window", "model").agg(
         F.avg(F.sqrt(F.try_divide(F.col("fmse"), F.nullif(F.col("scale"), F.lit(0.0))))).alias("rmsse")
     )
-    wide = base.join(rmsse, [*keys, "window", "model"], "left")
+    wide = join_on_keys(base, rmsse, [*keys, "window", "model"], "left")
     long = wide.unpivot([*keys, "window", "model"], ["mae", "mse", "smape", "wmape", "mape", "rmsse"], "metric", "value")
     return long
 
 
 def best_model(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per score (and window): the model with the lowest value, the lower
-    model number winning a tie."""
-    best = scores.where(F.col("value").isNotNull()).groupBy(*keys, "window", "metric").agg(
-        F.min(F.struct("value", "model")).alias("b")
-    )
-    return best.select(*keys, "window", "metric", F.col("b.model").alias("model"), F.col("b.value").alias("value"))
+    """Per score, and per window if ``scores`` has several: the model with the
+    lowest value, the lower model number winning a tie."""
+    by = [*keys, *(["window"] if "window" in scores.columns else []), "metric"]
+    best = scores.where(F.col("value").isNotNull()).groupBy(*by).agg(F.min(F.struct("value", "model")).alias("b"))
+    return best.select(*by, F.col("b.model").alias("model"), F.col("b.value").alias("value"))

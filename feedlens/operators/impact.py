@@ -106,7 +106,9 @@ def _local_level_function(key_names: Sequence[str], pre: tuple, post: tuple, z:
         q, big_p = ratio * r, p_scaled * r
         out = []
         cum_a = cum_p = 0.0
-        for h, (d, a) in enumerate(post_rows, start=1):
+        # Uncertainty grows with the calendar days since the pre-period, gaps included.
+        steps = [max(1, (d - pre1).days) for d, _ in post_rows]
+        for h, (d, a) in zip(steps, post_rows):
             var = big_p + h * q + r
             sd = math.sqrt(max(var, 0.0))
             cum_a += a
@@ -117,7 +119,8 @@ def _local_level_function(key_names: Sequence[str], pre: tuple, post: tuple, z:
             rows = [dict(key, day=d, actual=a, predicted=pr, predicted_lower=lo, predicted_upper=hi,
                          point_effect=e, cumulative_effect=ce) for d, a, pr, lo, hi, e, ce in out]
             return pd.DataFrame(rows)
-        var_sum = hn * hn * big_p + q * hn * (hn + 1) * (2 * hn + 1) / 6 + hn * r
+        shared = sum(h * (2 * (hn - i) - 1) for i, h in enumerate(steps))
+        var_sum = hn * hn * big_p + q * shared + hn * r
         sd_sum = math.sqrt(max(var_sum, 0.0))
         actual_sum = sum(a for _, a in post_rows)
         pred_sum = hn * lvl

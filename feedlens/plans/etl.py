@@ -3,9 +3,10 @@ backfill after a stop and a range upsert, and validated ingestion."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens import schemas
 from feedlens.operators import etl, ingest
@@ -74,16 +75,44 @@ def slice_backfill_resume(spark: SparkSession, tables_dir: str, as_of: date = ET
     return etl.backfill_missing_days(spark, feed_actions(spark, tables_dir), message_actions(spark, tables_dir), as_of, table)
 
 
+def daily_slice_etl_incremental(
+    spark: SparkSession,
+    tables_dir: str,
+    first: date = ETL_AS_OF,
+    last: date = date(2025, 5, 5),
+    target: str | None = None,
+    profiles_path: str | None = None,
+) -> DataFrame:
+    """Run the daily load for each day from ``first`` to ``last`` and return the
+    loaded rows.
+
+    Every load stores the users' profiles as of its day, so the next one reads
+    only its own day of the logs; the first reads the history before it."""
+    table = _working_table(spark, tables_dir, target, "daily_slice_etl_incremental")
+    profiles = profiles_path or f"{run_folder(spark, 'profiles')}/profiles"
+    as_of = first
+    while as_of <= last:
+        daily_slice_etl(spark, tables_dir, as_of, table, profiles_path=profiles)
+        as_of += timedelta(days=1)
+    return etl.read_slice_table(spark, table).where(F.col("event_date").between(first - timedelta(days=1), last - timedelta(days=1)))
+
+
+def slice_table_maintenance(
+    spark: SparkSession, tables_dir: str, as_of: date = ETL_AS_OF, target: str | None = None, log_path: str | None = None
+) -> DataFrame:
+    """Load missing days, days stored twice and the last three days, whose rows
+    may have arrived late, into the live slice table; return the whole table."""
+    table = _working_table(spark, tables_dir, target, "slice_table_maintenance")
+    log_path = log_path or f"{run_folder(spark, 'slice_table_maintenance')}/loads"
+    return etl.maintain_slices(spark, feed_actions(spark, tables_dir), message_actions(spark, tables_dir), as_of, table, log_path)
+
+
 def slice_table_upsert(
-    spark: SparkSession, tables_dir: str, start: date = date(2025, 4, 1), end: date = date(2025, 4, 13), output: str | None = None
+    spark: SparkSession, tables_dir: str, start: date = date(2025, 4, 1), end: date = date(2025, 4, 13), target: str | None = None
 ) -> DataFrame:
-    """Recompute [start, end] and merge it into the slice table; return the
-    whole merged table."""
-    out = output or f"{run_folder(spark, 'slice_table_upsert')}/activity_slices"
-    return etl.upsert_days(
-        spark, feed_actions(spark, tables_dir), message_actions(spark, tables_dir),
-        activity_slices(spark, tables_dir), start, end, out,
-    )
+    """Recompute [start, end] in the slice table; return the whole table."""
+    table = _working_table(spark, tables_dir, target, "slice_table_upsert")
+    return etl.upsert_days(spark, feed_actions(spark, tables_dir), message_actions(spark, tables_dir), table, start, end)
 
 
 def _ingest(spark, rows, checks, job, valid_path, quarantine_path, columns):

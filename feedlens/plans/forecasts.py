@@ -129,17 +129,21 @@ def backtest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.backtest(s, TARGET, ["series"])
 
 
-def forecast_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """MAE, MSE, sMAPE, wMAPE, MAPE and RMSSE per model and window."""
-    s = _with_key(_series(spark, tables_dir))
-    return FC.score_forecasts(FC.backtest(s, TARGET, ["series"]), s, TARGET, ["series"])
+def _scores(series: DataFrame, window: str) -> DataFrame:
+    """Scores of one kind of training window, over predictions made once."""
+    predictions = materialize(FC.backtest(series, TARGET, ["series"]).where(F.col("window") == window))
+    return FC.score_forecasts(predictions, series, TARGET, ["series"]).drop("window")
 
 
-def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lowest-error model per score and window."""
-    s = _with_key(_series(spark, tables_dir))
-    scores = FC.score_forecasts(FC.backtest(s, TARGET, ["series"]), s, TARGET, ["series"])
-    return FC.best_model(scores, ["series"])
+def forecast_scores(spark: SparkSession, tables_dir: str, window: str = "rolling") -> DataFrame:
+    """MAE, MSE, sMAPE, wMAPE, MAPE and RMSSE per model, over backtests with
+    ``window`` training ('rolling' or 'expanding')."""
+    return _scores(_with_key(_series(spark, tables_dir)), window)
+
+
+def best_model(spark: SparkSession, tables_dir: str, window: str = "rolling") -> DataFrame:
+    """The lowest-error model per score."""
+    return FC.best_model(_scores(_with_key(_series(spark, tables_dir)), window), ["series"])
 
 
 def forecast_report(spark: SparkSession, tables_dir: str, periods: int = HORIZON) -> DataFrame:
@@ -151,7 +155,7 @@ def forecast_report(spark: SparkSession, tables_dir: str, periods: int = HORIZON
     totals = FC.forecast(fits, fut, ["series"]).groupBy("series", "model").agg(
         F.sum("prediction").alias("forecast_total"), F.min("day").alias("forecast_start"), F.max("day").alias("forecast_end")
     )
-    scores = FC.score_forecasts(FC.backtest(s, TARGET, ["series"]), s, TARGET, ["series"]).where(F.col("window") == "rolling")
+    scores = materialize(_scores(s, "rolling"))
     wide = scores.groupBy("series", "model").pivot("metric", ["wmape", "smape", "mae", "rmsse"]).agg(F.first("value"))
     best = FC.best_model(scores, ["series"]).where(F.col("metric") == "wmape").select("series", F.col("model").alias("best"))
     out = fits.select("series", "model", "trend", "regressors").join(wide, ["series", "model"], "left").join(totals, ["series", "model"], "left")

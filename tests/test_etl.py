@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,18 +50,55 @@ def test_backfill_loads_missing_days_once(spark, logs):
     assert twice == stored.where(F.col("event_date") == dt.date(2025, 4, 5)).count()
 
 
-def test_upsert_replaces_range_and_is_idempotent(spark, logs):
+def test_upsert_into_the_live_table(spark, logs):
     feed, msgs, stored = logs
-    out1 = tempfile.mkdtemp(prefix="upsert-") + "/a"
-    merged = etl.upsert_days(spark, feed, msgs, stored, "2025-04-01", "2025-04-13", out1)
-    out2 = tempfile.mkdtemp(prefix="upsert-") + "/b"
-    again = etl.upsert_days(spark, feed, msgs, merged, "2025-04-01", "2025-04-13", out2)
-    assert _rows(merged) == _rows(again)
-    in_range = merged.where(F.col("event_date").between("2025-04-01", "2025-04-13"))
-    dup = in_range.groupBy("event_date", "dimension", "dimension_value").count().where("count > 1").count()
-    assert dup == 0
-    outside = stored.where(~F.col("event_date").between("2025-04-01", "2025-04-13"))
-    assert _rows(merged.where(~F.col("event_date").between("2025-04-01", "2025-04-13"))) == _rows(outside)
+    target = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    etl.create_slice_table(spark, target, stored)
+    merged = _rows(etl.upsert_days(spark, feed, msgs, target, "2025-04-01", "2025-04-13"))
+    assert merged == _rows(etl.upsert_days(spark, feed, msgs, target, "2025-04-01", "2025-04-13"))
+    now, inside = etl.read_slice_table(spark, target), F.col("event_date").between("2025-04-01", "2025-04-13")
+    assert now.where(inside).groupBy("event_date", "dimension", "dimension_value").count().where("count > 1").count() == 0
+    assert _rows(now.where(~inside)) == _rows(stored.where(~inside))
+
+
+def test_reloaded_empty_day_has_no_rows(spark, logs):
+    feed, msgs, stored = logs
+    target = tempfile.mkdtemp(prefix="slices-") + "/t"
+    etl.create_slice_table(spark, target, stored)
+    assert etl.run_daily_etl(spark, feed.limit(0), msgs.limit(0), "2025-04-12", target).count() == 0
+    now = etl.read_slice_table(spark, target)
+    assert _rows(now) == _rows(stored.where(F.col("event_date") != dt.date(2025, 4, 11)))
+
+
+def test_maintenance_settles_and_gives_reasons(spark, logs):
+    feed, msgs, stored = logs
+    base = tempfile.mkdtemp(prefix="keep-")
+    etl.create_slice_table(spark, f"{base}/t", stored)
+    first = _rows(etl.maintain_slices(spark, feed, msgs, "2025-04-14", f"{base}/t", f"{base}/log1"))
+    reasons = {r.event_date.isoformat(): r.reason for r in spark.read.parquet(f"{base}/log1").collect()}
+    late = {f"2025-04-{d}": "late" for d in (11, 12, 13)}
+    assert reasons == late | {"2025-03-30": "missing", "2025-04-05": "repeated"}
+    assert first == _rows(etl.maintain_slices(spark, feed, msgs, "2025-04-14", f"{base}/t", f"{base}/log2"))
+    assert len({r[:3] for r in first}) == len(first)
+
+
+def test_chosen_days_equal_a_full_computation(spark, logs):
+    feed, msgs, _ = logs
+    days = [dt.date(2025, 3, 12), dt.date(2025, 3, 13), dt.date(2025, 4, 2)]
+    some = etl.user_daily_measures(feed, msgs, days=days)
+    full = etl.user_daily_measures(feed, msgs).where(F.col("event_date").isin(*days))
+    assert sorted(some.collect(), key=str) == sorted(full.collect(), key=str)
+
+
+def test_incomplete_profiles_are_ignored(spark, logs):
+    feed, msgs, stored = logs
+    base = tempfile.mkdtemp(prefix="snap-")
+    etl.create_slice_table(spark, f"{base}/t", stored)
+    good = _rows(etl.run_daily_etl(spark, feed, msgs, "2025-04-14", f"{base}/t"))
+    part = Path(base, "profiles", "through=2025-04-12")
+    part.mkdir(parents=True)
+    (part / "part-0.parquet").write_bytes(b"cut off")  # made up: what a stopped run may leave
+    assert good == _rows(etl.run_daily_etl(spark, feed, msgs, "2025-04-14", f"{base}/t", profiles_path=f"{base}/profiles"))
 
 
 def test_schema_check_rejects_mismatch(spark):

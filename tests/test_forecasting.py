@@ -89,3 +89,31 @@ def test_many_series_with_null_keys(spark):
     first = {(r.seg, r.model): r.prediction for r in fc if r.horizon == 1}
     assert first[("a", 1)] == pytest.approx(50.0 + 2.0 * 20, abs=1.0)
     assert first[(None, 1)] == pytest.approx(50.0 - 1.0 * 20, abs=1.0)
+
+
+def test_backtest_scores_of_a_null_segment_and_the_planted_best_model(spark):
+    rows = []
+    for seg in ("a", None):
+        for i in range(42):
+            day = dt.date(2025, 1, 1) + dt.timedelta(days=i)
+            rows.append((seg, day, 100.0 + 5.0 * i, 0.0, 0))
+    s = spark.createDataFrame(rows, "seg string, day date, y double, dau double, anomaly int")
+    specs = [(1, "linear", ()), (4, "loglinear", ())]
+    scores = FC.score_forecasts(FC.backtest(s, "y", ["seg"], specs=specs), s, "y", ["seg"])
+    by = {}
+    for r in scores.collect():
+        by.setdefault(r.seg, {})[r.window, r.model, r.metric] = r.value
+    assert len(by["a"]) == 2 * 2 * 6 and by["a"] == pytest.approx(by[None])
+    best = FC.best_model(scores.where("window = 'expanding'").drop("window"), ["seg"]).collect()
+    assert len(best) == 2 * 6 and {r.model for r in best} == {1}
+
+
+def test_interval_widens_with_the_gap_before_the_period(spark):
+    s = _series(spark, [100 + 4 * i + 9 * (i % 3) for i in range(60)]).withColumnRenamed("series", "metric")
+    pre = (dt.date(2025, 1, 1), dt.date(2025, 1, 14))
+    width = []
+    for first in (15, 45):
+        start = dt.date(2025, 1, 1) + dt.timedelta(days=first - 1)
+        r = impact.intervention_effect(s, pre, (start, start + dt.timedelta(days=6))).first()
+        width.append(r.abs_effect_upper - r.abs_effect_lower)
+    assert width[1] > 1.3 * width[0]

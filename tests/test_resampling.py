@@ -58,12 +58,12 @@ def test_resample_exact_size_and_no_repeats(spark):
     assert sorted(s.collect()) == sorted(again.collect())
 
 
-def test_resample_tiny_margin_still_exact(spark):
-    u = _units(spark).where(F.col("ctr").isNotNull())
-    # A negative margin makes the fast path fall short; the exact redraw fills in.
-    s = X.resample_units(u, (2, 3), iterations=10, n=30, seed=1, margin_sd=-3.0)
-    counts = [r[0] for r in s.groupBy("iteration", "exp_group").count().select("count").collect()]
-    assert len(counts) == 20 and set(counts) == {30}
+def test_every_unit_is_drawn_equally_often(spark):
+    u = _units(spark, n_per_arm=40)
+    drawn = X.resample_units(u, (2, 3), iterations=2000, n=10, seed=1).groupBy("exp_group", "user_id").count().collect()
+    assert len(drawn) == 80
+    # 2,000 draws at 1/4 each: mean 500, standard deviation 19.4
+    assert all(abs(r["count"] - 500) < 5 * 19.4 for r in drawn)
 
 
 def test_resample_fails_clearly_when_arm_too_small(spark):
@@ -85,15 +85,19 @@ def test_aa_false_positive_rate_is_calibrated(spark):
     assert len(hist) == 50 and sum(r["count"] for r in hist) == 1000
 
 
-def test_resample_equals_ranking_every_unit(spark):
-    from pyspark.sql import Window
-
-    from feedlens.functions.columns import hash_uniform
+def test_samples_are_the_units_with_the_drawn_numbers(spark):
+    import numpy as np
 
     u = _units(spark).where(F.col("ctr").isNotNull())
-    got = X.resample_units(u, (2, 3), iterations=30, n=40, seed=13)
-    every = u.select("exp_group", "user_id", "ctr", F.explode(F.sequence(F.lit(0), F.lit(29))).alias("iteration"))
-    every = every.withColumn("_k", hash_uniform(13, F.col("iteration"), F.col("exp_group"), F.col("user_id")))
-    w = Window.partitionBy("iteration", "exp_group").orderBy("_k", "user_id")
-    want = every.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 40).select("iteration", "exp_group", "user_id", "ctr")
-    assert sorted(got.collect()) == sorted(want.collect())
+    number = {(r.exp_group, r.number): r.user_id for r in X.numbered_units(u, buckets=7).collect()}
+    sizes = {a: sum(1 for k in number if k[0] == a) for a in (2, 3)}
+    assert set(number) == {(a, i) for a in (2, 3) for i in range(sizes[a])}
+    number = {(r.exp_group, r.number): r.user_id for r in X.numbered_units(u).collect()}
+    got = {(r.iteration, r.exp_group, r.user_id) for r in X.resample_units(u, (2, 3), iterations=30, n=40, seed=13).collect()}
+    want = {
+        (i, a, number[a, k])
+        for i in range(30)
+        for a in (2, 3)
+        for k in np.random.default_rng([13, i, a]).choice(sizes[a], 40, replace=False, shuffle=False).tolist()
+    }
+    assert got == want

@@ -128,3 +128,14 @@ def test_mann_whitney_all_tied_is_null(spark):
     r = X.mann_whitney_test(_sided(spark, [0.5, 0.5], [0.5, 0.5, 0.5])).first()
     assert r.u is None and r.z is None and r.p_value is None
     assert (r.n_control, r.n_treatment) == (2, 3)
+
+
+def test_a_null_segment_is_tested_like_any_other(spark):
+    named, unnamed = (_sided(spark, [1, 2, 2, 5], [2, 3, 4, 9]).withColumn("g", F.lit(g).cast("string")) for g in ("a", None))
+    both = {r.g: r[1:] for r in X.mann_whitney_test(named.unionByName(unnamed), by=["g"]).collect()}
+    assert both["a"] == both[None] and both[None][2] is not None
+
+
+def test_undefined_p_values_do_not_raise_the_false_positive_rate(spark):
+    p = spark.createDataFrame([(0.01,), (0.5,), (None,), (None,)], "p_value double")
+    assert X.false_positive_rate(p).first().false_positive_pct == 25.0
