@@ -39,6 +39,13 @@ def student_t_two_sided(t: str | Column, df: str | Column) -> Column:
     )
 
 
+def chi_squared_upper(chi2: str | Column, df: str | Column) -> Column:
+    """P(X >= chi2) for a chi-squared X with ``df`` degrees of freedom; NULL for none."""
+    chi2, df = col(chi2), col(df)
+    tail = _reflect("org.apache.commons.math3.special.Gamma", "regularizedGammaQ", df / F.lit(2.0), chi2 / F.lit(2.0))
+    return F.when(chi2.isNotNull() & (df > 0), tail)
+
+
 def normal_two_sided(z: str | Column) -> Column:
     """Two-sided standard normal tail of |z|, capped at 1: erfc(|z| / sqrt(2))."""
     z = col(z)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import hash_uniform, is_like, is_view, poisson1, ratio, unsigned_xxhash64_mod
 from feedlens.functions.joins import join_on_keys
-from feedlens.functions.stats import mann_whitney_columns, normal_two_sided, student_t_two_sided, welch_columns
+from feedlens.functions.stats import chi_squared_upper, mann_whitney_columns, normal_two_sided, student_t_two_sided, welch_columns
 from feedlens.operators.metrics import in_days
 
 CONTROL, TREATMENT = "control", "treatment"
@@ -442,3 +442,61 @@ def false_positive_rate(pvalues: DataFrame, alpha: float = 0.05) -> DataFrame:
         F.count(F.lit(1)).alias("iterations"),
         (F.lit(100.0) * F.count_if(F.col("p_value") <= alpha) / F.nullif(F.count(F.lit(1)), F.lit(0))).alias("false_positive_pct"),
     )
+
+
+def cuped_test(units: DataFrame, before: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Welch's test per pair of arms on ``ctr`` adjusted by each user's CTR of an
+    earlier period (``before``: user_id, x), which removes what was different
+    between users all along.  Users without an earlier CTR are not adjusted."""
+    v = label_pairs(units.where(F.col("ctr").isNotNull()).join(before, "user_id", "left"), pairs, F.struct("ctr", "x"))
+    v = v.select("control", "treatment", "side", F.col("value.ctr").alias("y"), F.col("value.x").alias("x"))
+    by = ["control", "treatment"]
+    both = F.when(F.col("x").isNotNull(), F.col("y"))
+    fit = v.groupBy(*by).agg(
+        F.avg("x").alias("m"), F.try_divide(F.covar_samp("x", both), F.nullif(F.var_samp("x"), F.lit(0.0))).alias("theta")
+    ).withColumn("theta", F.coalesce("theta", F.lit(0.0)))
+    adjusted = v.join(F.broadcast(fit), by).withColumn(  # one row per pair
+        "value", F.col("y") - F.coalesce(F.col("theta") * (F.col("x") - F.col("m")), F.lit(0.0))
+    )
+    spread = adjusted.groupBy(*by).agg(
+        F.max("theta").alias("theta"), F.try_divide(F.var_samp("value"), F.nullif(F.var_samp("y"), F.lit(0.0))).alias("variance_ratio")
+    )
+    return welch_test(adjusted, by=by).join(spread, by)
+
+
+def scorecard(units: DataFrame, metrics: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Per pair of arms and metric: means, lift in percent, Welch's test, and the
+    p-value by Holm's correction for testing all metrics of the pair."""
+    long = units.unpivot(["exp_group", "user_id"], list(metrics), "metric", "v")
+    labelled = label_pairs(long, pairs, F.struct("metric", F.col("v").cast("double").alias("v")))
+    tests = welch_test(labelled.select("control", "treatment", "side", "value.metric", F.col("value.v").alias("value")), by=["control", "treatment", "metric"])
+    pair = Window.partitionBy("control", "treatment")
+    rank = Window.partitionBy("control", "treatment").orderBy(F.col("p_value").asc_nulls_last(), "metric")
+    step = F.least(F.lit(1.0), (F.count("p_value").over(pair) - F.row_number().over(rank) + 1) * F.col("p_value"))
+    lift = F.try_divide(F.col("mean_treatment") - F.col("mean_control"), F.col("mean_control")) * 100
+    return tests.withColumn("lift_pct", lift).withColumn("_s", step).withColumn(
+        "p_adjusted", F.when(F.col("p_value").isNotNull(), F.max("_s").over(rank))
+    ).drop("_s")
+
+
+def split_balance(units: DataFrame, attributes: Sequence[str], arms: Sequence[int]) -> DataFrame:
+    """Chi-squared tests of a user split: are the arms equally large, and is each
+    attribute spread over them alike?  NULL is a value of its own."""
+    values = F.array(F.struct(F.lit("arm_size").alias("dimension"), F.lit(None).cast("string").alias("value")),
+                     *[F.struct(F.lit(a).alias("dimension"), F.col(a).cast("string").alias("value")) for a in attributes])
+    cells = units.select("exp_group", F.inline(values)).groupBy("dimension", "value", "exp_group").agg(F.count(F.lit(1)).alias("o"))
+    # From here on one row per attribute value and arm.
+    tables = cells.groupBy("dimension", "value").agg(F.sum("o").alias("v"), *[F.coalesce(F.sum(F.when(F.col("exp_group") == a, F.col("o"))), F.lit(0)).alias(f"a{a}") for a in arms])
+    whole = Window.partitionBy("dimension")
+    n = F.sum("v").over(whole)
+    size = F.col("dimension") == "arm_size"
+    terms, used = F.lit(0.0), F.lit(0)
+    for a in arms:
+        o, arm = F.col(f"a{a}"), F.sum(f"a{a}").over(whole)
+        e = F.when(size, n / len(arms)).otherwise(arm * F.col("v") / n)
+        terms = terms + F.coalesce(F.try_divide((o - e) * (o - e), e), F.lit(0.0))
+        used = used + (arm > 0).cast("int")
+    rows = tables.select("dimension", n.alias("units"), terms.alias("t"), used.alias("used"))
+    df = F.when(F.col("dimension") == "arm_size", len(arms) - 1).otherwise((F.max("used") - 1) * (F.count(F.lit(1)) - 1))
+    out = rows.groupBy("dimension").agg(F.max("units").alias("units"), F.sum("t").alias("chi2"), df.cast("int").alias("df"))
+    return out.withColumn("p_value", chi_squared_upper("chi2", "df"))

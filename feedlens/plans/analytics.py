@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators import activity, audience, metrics, retention
+from feedlens.operators import activity, audience, metrics, retention, usage
 from feedlens.sources import feed_actions, message_actions
 
 AS_OF = date(2025, 5, 4)
@@ -167,3 +167,18 @@ def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_retention_comparison(spark: SparkSession, tables_dir: str, as_of: date = AS_OF, cohort_days: int = 20) -> DataFrame:
     """Ads against organic retention over the cohorts of the last 20 days."""
     return retention.source_retention_comparison(feed_actions(spark, tables_dir), as_of, cohort_days)
+
+
+def app_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's sessions over both services, split at pauses over 30 minutes."""
+    return usage.app_sessions(feed_actions(spark, tables_dir), message_actions(spark, tables_dir))
+
+
+def messenger_adoption(spark: SparkSession, tables_dir: str, last_week: date = date(2025, 4, 28)) -> DataFrame:
+    """Per week of first feed activity: the share who have sent a message by each later week."""
+    return usage.messenger_adoption(feed_actions(spark, tables_dir), message_actions(spark, tables_dir), last_week)
+
+
+def intraday_alerts(spark: SparkSession, tables_dir: str, start: date = date(2025, 3, 10), end: date = date(2025, 5, 4)) -> DataFrame:
+    """Quarter-hours with metrics far outside their range over the week before."""
+    return usage.intraday_alerts(feed_actions(spark, tables_dir), message_actions(spark, tables_dir), start, end)

@@ -3,18 +3,23 @@ the A/A week (arms 2 and 3)."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import is_like, is_view, ratio
 from feedlens.operators import experiments as X
+from feedlens.operators.metrics import in_days
 from feedlens.plans.workspace import materialize
-from feedlens.sources import feed_actions
+from feedlens.sources import feed_actions, message_actions
+from feedlens.sources.views import split_units_sql
 
 AB_START, AB_END = date(2025, 3, 24), date(2025, 3, 30)
 AA_START, AA_END = date(2025, 3, 10), date(2025, 3, 16)
 ALL_ARMS = (0, 1, 2, 3)
+#: Control and treatment of the two experiments of the A/B week.
+EXPERIMENTS = ((0, 3), (1, 2))
 
 
 def _units(spark: SparkSession, tables_dir: str, start: date, end: date, arms=None, reuse: bool = True) -> DataFrame:
@@ -220,3 +225,36 @@ def aa_test_report(
     return fp.select(
         F.col("iterations").cast("bigint"), F.lit(sample_size).cast("bigint").alias("sample_size"), "false_positive_pct"
     )
+
+
+def cuped_ctr_test(spark: SparkSession, tables_dir: str, start: date = AB_START, end: date = AB_END, pairs: tuple = EXPERIMENTS) -> DataFrame:
+    """Welch's test on user CTR adjusted by each user's CTR of the week before."""
+    feed = feed_actions(spark, tables_dir)
+    week = timedelta(days=7)
+    before = in_days(feed, start - week, end - week).groupBy("user_id").agg(ratio(F.count_if(is_like()), F.count_if(is_view())).alias("x"))
+    tests = X.cuped_test(X.experiment_units(feed, start, end), before, pairs)
+    return tests.select(
+        "control", "treatment", "n_control", "n_treatment", "mean_control", "mean_treatment", "theta", "t", "df", "p_value", "variance_ratio"
+    )
+
+
+def experiment_scorecard(spark: SparkSession, tables_dir: str, start: date = AB_START, end: date = AB_END, pairs: tuple = EXPERIMENTS) -> DataFrame:
+    """Views, likes, messages and active days per user, compared per pair of arms."""
+    one, none = F.lit(1), F.lit(0)
+    cols = lambda v, l, m: ["exp_group", "user_id", F.to_date("time").alias("day"), v.alias("v"), l.alias("l"), m.alias("m")]
+    feed = in_days(feed_actions(spark, tables_dir), start, end).select(*cols(is_view().cast("int"), is_like().cast("int"), none))
+    sent = in_days(message_actions(spark, tables_dir), start, end).select(*cols(none, none, one))
+    days = feed.unionByName(sent).groupBy("exp_group", "user_id", "day").agg(*[F.sum(c).alias(c) for c in "vlm"])
+    units = days.groupBy("exp_group", "user_id").agg(
+        F.sum("v").alias("views"), F.sum("l").alias("likes"), F.sum("m").alias("messages"), F.count(F.lit(1)).alias("active_days")
+    )
+    return X.scorecard(units, ["views", "likes", "messages", "active_days"], pairs).select(
+        "control", "treatment", "metric", "n_control", "n_treatment", "mean_control", "mean_treatment", "lift_pct", "t", "df", "p_value", "p_adjusted"
+    )
+
+
+def split_balance_check(spark: SparkSession, tables_dir: str, start: date = AA_START, end: date = AA_END) -> DataFrame:
+    """Are the arms equally large, and alike in gender, os, source and country?"""
+    feed_actions(spark, tables_dir).createOrReplaceGlobalTempView("feed_actions")
+    units = split_units_sql(spark, "global_temp", start, end, list(ALL_ARMS))
+    return X.split_balance(units, ["gender", "os", "source", "country"], ALL_ARMS)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.sources.tables import activity_slices, feed_actions, message_actions
 
@@ -43,8 +44,6 @@ def experiment_units_sql(
 ) -> DataFrame:
     """Per arm and user: likes, views and CTR over [start, end], from a named
     feed table through a parameterised statement."""
-    from pyspark.sql import functions as F
-
     return spark.sql(
         EXPERIMENT_UNITS_SQL,
         args={
@@ -54,3 +53,21 @@ def experiment_units_sql(
             "arms": F.array(*[F.lit(int(a)) for a in arms]),
         },
     )
+
+
+SPLIT_UNITS_SQL = """
+SELECT exp_group, user_id, max(gender) AS gender, max(os) AS os, max(source) AS source, max(country) AS country
+FROM (SELECT DISTINCT exp_group, user_id, gender, os, source, country
+      FROM IDENTIFIER(:database || '.feed_actions')
+      WHERE time >= CAST(:start AS TIMESTAMP_NTZ)
+        AND time < CAST(date_add(:end, 1) AS TIMESTAMP_NTZ)
+        AND array_contains(:arms, exp_group))
+GROUP BY exp_group, user_id
+"""
+
+
+def split_units_sql(spark: SparkSession, database: str, start: date, end: date, arms: list[int]) -> DataFrame:
+    """Per arm and user over [start, end]: each attribute's largest value, from
+    the feed table of a database."""
+    arm_list = F.array(*[F.lit(a) for a in arms])
+    return spark.sql(SPLIT_UNITS_SQL, args={"database": database, "start": start, "end": end, "arms": arm_list})

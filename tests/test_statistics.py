@@ -139,3 +139,36 @@ def test_a_null_segment_is_tested_like_any_other(spark):
 def test_undefined_p_values_do_not_raise_the_false_positive_rate(spark):
     p = spark.createDataFrame([(0.01,), (0.5,), (None,), (None,)], "p_value double")
     assert X.false_positive_rate(p).first().false_positive_pct == 25.0
+
+
+def test_split_balance_known_answer(spark):
+    """Made-up users: 10 and 20 of each gender in one arm, the reverse in the other."""
+    rows = [(a, i, g) for a, g, n in ((0, 0, 10), (0, 1, 20), (1, 0, 20), (1, 1, 10)) for i in range(n)]
+    units = spark.createDataFrame(rows, "exp_group int, user_id bigint, gender int")
+    found = {r.dimension: r for r in X.split_balance(units, ["gender"], (0, 1)).collect()}
+    assert found["gender"].chi2 == pytest.approx(6.666667, abs=1e-6) and found["gender"].df == 1
+    assert found["gender"].p_value == pytest.approx(0.009823, abs=1e-6)
+    assert found["arm_size"].chi2 == 0 and found["arm_size"].p_value == pytest.approx(1.0)
+
+
+def test_earlier_behaviour_removes_variance(spark):
+    """Made-up users whose CTR follows their own of the week before."""
+    rng = random.Random(8)
+    rows = [(1 + i % 2, i, rng.random()) for i in range(400)]
+    units = spark.createDataFrame([(a, i, x + rng.gauss(0, 0.05) + 0.02 * (a == 2)) for a, i, x in rows], "exp_group int, user_id bigint, ctr double")
+    before = spark.createDataFrame([(i, x) for _, i, x in rows], "user_id bigint, x double")
+    r = X.cuped_test(units, before, [(1, 2)]).first()
+    assert r.theta == pytest.approx(1.0, abs=0.05) and r.variance_ratio < 0.05
+    assert r.mean_treatment - r.mean_control == pytest.approx(0.02, abs=0.02)
+
+
+def test_scorecard_corrects_for_several_metrics(spark):
+    """Made-up users: metric a differs between the arms, b hardly, c not at all."""
+    rng = random.Random(9)
+    rows = [(1 + i % 2, i, rng.gauss(i % 2, 1), rng.gauss(0.2 * (i % 2), 1), 0.0) for i in range(200)]
+    units = spark.createDataFrame(rows, "exp_group int, user_id bigint, a double, b double, c double")
+    r = {x.metric: x for x in X.scorecard(units, ["a", "b", "c"], [(1, 2)]).collect()}
+    assert r["c"].p_adjusted is None
+    low, high = sorted((r["a"], r["b"]), key=lambda x: x.p_value)
+    assert low.p_adjusted == pytest.approx(2 * low.p_value)
+    assert high.p_adjusted == pytest.approx(max(2 * low.p_value, high.p_value))
