@@ -43,16 +43,6 @@ SLICE_MEASURES = [
     "users_sent",
 ]
 
-# The slice table as stored (counts may be int or bigint on disk).
-ACTIVITY_SLICES_STORED = T.StructType(
-    [
-        T.StructField("event_date", T.DateType()),
-        T.StructField("dimension", T.StringType()),
-        T.StructField("dimension_value", T.StringType()),
-    ]
-    + [T.StructField(m, T.IntegerType()) for m in SLICE_MEASURES]
-)
-
 # The slice table as this library writes it: counts widened to bigint.
 ACTIVITY_SLICES = T.StructType(
     [
