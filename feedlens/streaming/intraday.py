@@ -98,27 +98,30 @@ def live_day_totals(
 ) -> DataFrame:
     """Running per-day feed totals, updated after every micro-batch.
 
-    Each batch's per-user-day counts are written under its batch id (a rerun
-    of the batch overwrites the same files), then the totals of the days the
-    batch touched are recomputed from all stored user-day counts of those days
-    and their partitions replaced.  Late rows simply touch an older day.
-    Returns the totals table."""
+    Each batch's per-user-day counts are stored by day and batch id (a rerun of
+    the batch overwrites the same files), then the totals of the days the batch
+    touched are recomputed from the counts of those days alone and their
+    partitions replaced.  Late rows simply touch an older day; rows without a
+    time belong to none.  Returns the totals table."""
     deltas, totals, checkpoint = f"{folder}/user_day_counts", f"{folder}/day_totals", f"{folder}/checkpoint"
+    counted = "user_id bigint, views bigint, likes bigint, day date, batch_id bigint"
+
+    def replace(df: DataFrame, path: str, *parts: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(event_day("time").alias("day"), "user_id").agg(
-            F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")
-        )
-        counts.write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}")
-        days = [r[0] for r in counts.select("day").distinct().collect()]
+        rows = batch.where(F.col("time").isNotNull()).withColumn("day", event_day("time"))
+        days = [r.day for r in rows.select("day").distinct().collect()]
         if not days:
             return
-        stored = spark.read.parquet(deltas).where(F.col("day").isin(*[F.lit(d) for d in days]))
-        per_user = stored.groupBy("day", "user_id").agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+        counts = rows.groupBy("day", "user_id").agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
+        replace(counts.withColumn("batch_id", F.lit(batch_id)), deltas, "day", "batch_id")
+        touched = spark.read.schema(counted).option("basePath", deltas).parquet(*(f"{deltas}/day={d}" for d in days))
+        per_user = touched.groupBy("day", "user_id").agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"))
         day_tot = per_user.groupBy("day").agg(
             F.count(F.lit(1)).alias("dau"), F.sum("views").alias("views"), F.sum("likes").alias("likes")
         ).withColumn("ctr", ratio("likes", "views"))
-        day_tot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(totals)
+        replace(day_tot, totals, "day")
 
     w = feed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if max_batches is None:
