@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", help="job name, for example feed_daily_metrics")
     parser.add_argument("tables_dir", help="folder holding feed_actions.parquet and the other tables")
     parser.add_argument("params", nargs="*", help="job parameters as name=value")
-    parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     args = parser.parse_args(argv)
     available = jobs()
     if args.job not in available:
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"feedlens-{args.job}").getOrCreate()
     result = available[args.job](spark, args.tables_dir, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(20, truncate=False)
     return 0

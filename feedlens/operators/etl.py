@@ -254,7 +254,8 @@ def write_slices(spark: SparkSession, slices: DataFrame, target: str, days: Sequ
     A day without rows gets one row without a dimension in place of what it
     held, which readers leave out.  Spark moves the new partitions into place
     when all are written, so a failed run leaves the table as it was.
-    Optionally the rows are also exported as tab-separated text with a header."""
+    Optionally the rows are also exported as tab-separated text with a header,
+    to the new folder ``tsv_path``."""
     create_slice_table(spark, target)
     names = schemas.ACTIVITY_SLICES.fieldNames()
     rows = slices.where(F.col("event_date").isin(*days)).select(*names)
@@ -271,7 +272,7 @@ def write_slices(spark: SparkSession, slices: DataFrame, target: str, days: Sequ
     )
     if tsv_path is not None:
         stored = read_slice_table(spark, target).where(F.col("event_date").isin(*days))
-        stored.orderBy("event_date", "dimension", "dimension_value").write.mode("overwrite").csv(tsv_path, sep="\t", header=True)
+        stored.orderBy("event_date", "dimension", "dimension_value").write.csv(tsv_path, sep="\t", header=True)
 
 
 def run_daily_etl(

@@ -42,25 +42,23 @@ def with_reason(rows: DataFrame, checks: list[tuple[Column, str]]) -> DataFrame:
     return rows.withColumn("reason", _reasons(checks))
 
 
-def split_valid(rows: DataFrame, checks: list[tuple[Column, str]], dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(valid rows with event_date, once each when ``dedupe``; invalid rows with reason).
-
-    Text is kept exactly as stored; nothing is trimmed or case-folded."""
-    tagged = with_reason(rows, checks)
-    valid = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("event_date", event_day("time"))
-    if dedupe:
-        # One range shuffle on (day, user, time) serves both the dedupe (exact
-        # repeats share these keys) and the date-partitioned write: each task
-        # holds a contiguous slice of days, so a day lands in few files whose
-        # user and time statistics let later filtered reads skip row groups,
-        # and a heavy day or user is split across tasks by time.  The price is
-        # the sampling pass that sets the range bounds.
-        valid = valid.repartitionByRange("event_date", "user_id", "time").distinct()
-    bad = tagged.where(F.col("reason").isNotNull())
-    return valid, bad
-
-
-def write_split(valid: DataFrame, bad: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Write valid rows partitioned by event_date and the quarantine beside them."""
-    valid.write.mode("overwrite").partitionBy("event_date").parquet(valid_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+def write_checked(rows: DataFrame, checks: list[tuple[Column, str]], folder: str, slice_rows: int = 5_000_000) -> None:
+    """Write valid rows once each to the new folder ``folder``/status=valid and every
+    other row with its ``reason`` to status=invalid, both by event_date.
+
+    Text is kept exactly as stored; nothing is trimmed or case-folded.  Days
+    are cut into slices of about ``slice_rows`` rows by a hash of the row,
+    which keeps repeats together and gives each slice one file.  The log is
+    read once, after a count of rows per day that reads only ``time``."""
+    columns = [*rows.columns, "reason", "event_date"]
+    day = event_day("time")
+    slices = rows.groupBy(day.alias("_day")).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    tagged = with_reason(rows, checks).withColumn("event_date", day)
+    # One row per day, so the broadcast stays small.
+    sliced = tagged.join(F.broadcast(slices), F.col("event_date").eqNullSafe(F.col("_day")))
+    sliced = sliced.select(*columns, F.pmod(F.xxhash64(*rows.columns), "_slices").alias("_slice"))
+    repeats = sliced.repartition("event_date", "_slice").groupBy(*columns, "_slice").agg(F.count("*").alias("_n"))
+    valid = F.col("reason").isNull()
+    status = F.when(valid, "valid").otherwise("invalid").alias("status")
+    times = F.explode(F.sequence(F.lit(1), F.when(valid, 1).otherwise(F.col("_n")))).alias("_copy")
+    repeats.select(*columns, status, times).drop("_copy").write.partitionBy("status", "event_date").parquet(folder)

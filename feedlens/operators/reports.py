@@ -87,10 +87,10 @@ def _two_decimals(x: Column) -> Column:
     return F.coalesce(F.round(x, 2).cast("decimal(38,2)").cast("string"), F.lit("n/a"))
 
 
-def feed_day_totals(feed: DataFrame, day: date | str) -> DataFrame:
-    """One row for ``day`` even without rows: dau, views, likes (0 when absent) and ctr."""
-    ud = feed_daily(feed, day, day)
-    return ud.agg(
+def day_totals(daily: DataFrame, day: date | str) -> DataFrame:
+    """One row for ``day`` of the daily feed KPIs, even if they lack it: dau, views,
+    likes (0 when absent) and ctr."""
+    return daily.where(F.col("day") == F.lit(_d(day))).agg(
         F.coalesce(F.sum("dau"), F.lit(0)).cast("bigint").alias("dau"),
         F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("views"),
         F.coalesce(F.sum("likes"), F.lit(0)).cast("bigint").alias("likes"),
@@ -98,7 +98,7 @@ def feed_day_totals(feed: DataFrame, day: date | str) -> DataFrame:
 
 
 def feed_report_text(totals: DataFrame) -> DataFrame:
-    """The five-line feed report of a ``feed_day_totals`` row."""
+    """The five-line feed report of a ``day_totals`` row."""
     text = F.concat_ws(
         "\n",
         F.concat(F.lit("Feed report for "), F.date_format("report_date", "yyyy-MM-dd")),

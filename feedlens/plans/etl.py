@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from feedlens import schemas
 from feedlens.operators import etl, ingest
@@ -115,23 +116,19 @@ def slice_table_upsert(
     return etl.upsert_days(spark, feed_actions(spark, tables_dir), message_actions(spark, tables_dir), table, start, end)
 
 
-def _ingest(spark, rows, checks, job, valid_path, quarantine_path, columns):
-    folder = run_folder(spark, job) if valid_path is None or quarantine_path is None else None
-    valid_path = valid_path or f"{folder}/valid"
-    quarantine_path = quarantine_path or f"{folder}/quarantine"
-    valid, bad = ingest.split_valid(rows, checks)
-    ingest.write_split(valid, bad, valid_path, quarantine_path)
-    stored = spark.read.parquet(valid_path)
-    return stored.select(*columns)
+def _ingest(spark: SparkSession, rows: DataFrame, checks: list, folder: str) -> DataFrame:
+    ingest.write_checked(rows, checks, folder)
+    schema = StructType([*rows.schema, StructField("status", StringType()), StructField("event_date", DateType())])
+    return spark.read.schema(schema).parquet(folder).where("status = 'valid'").drop("status")
 
 
-def feed_ingest_validate(spark: SparkSession, tables_dir: str, valid_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
-    """Validate the feed log: valid rows once each, by event date; the rest quarantined."""
-    cols = [*schemas.FEED_ACTIONS.fieldNames(), "event_date"]
-    return _ingest(spark, feed_actions(spark, tables_dir), ingest.feed_checks(), "feed_ingest", valid_path, quarantine_path, cols)
+def feed_ingest_validate(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Validate the feed log: valid rows once each, by event date; the rest
+    quarantined.  Both go to ``folder``, by default a fresh run folder."""
+    return _ingest(spark, feed_actions(spark, tables_dir), ingest.feed_checks(), folder or run_folder(spark, "feed_ingest"))
 
 
-def message_ingest_validate(spark: SparkSession, tables_dir: str, valid_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
-    """Validate the message log: valid rows once each, by event date; the rest quarantined."""
-    cols = [*schemas.MESSAGE_ACTIONS.fieldNames(), "event_date"]
-    return _ingest(spark, message_actions(spark, tables_dir), ingest.message_checks(), "message_ingest", valid_path, quarantine_path, cols)
+def message_ingest_validate(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Validate the message log: valid rows once each, by event date; the rest
+    quarantined.  Both go to ``folder``, by default a fresh run folder."""
+    return _ingest(spark, message_actions(spark, tables_dir), ingest.message_checks(), folder or run_folder(spark, "message_ingest"))

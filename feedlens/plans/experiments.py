@@ -213,14 +213,14 @@ def aa_test_report(
     """A/A check: the share of resampled Welch tests with p <= alpha.
 
     The p-values are materialised once and feed both the rate and the 50-bin
-    histogram on [0, 1], which is written to ``histogram_path`` (by default a
-    fresh run folder)."""
+    histogram on [0, 1], which is written to the new folder
+    ``histogram_path`` (by default in a fresh run folder)."""
     from feedlens.plans.workspace import run_folder
 
     s = _aa_samples(spark, tables_dir, arms, iterations, sample_size, seed, start, end)
     p = materialize(X.aa_pvalues(s, *arms))
     path = histogram_path or f"{run_folder(spark, 'aa_test_report')}/pvalue_histogram"
-    X.pvalue_histogram(p).write.mode("overwrite").parquet(path)
+    X.pvalue_histogram(p).write.parquet(path)
     fp = X.false_positive_rate(p, alpha)
     return fp.select(
         F.col("iterations").cast("bigint"), F.lit(sample_size).cast("bigint").alias("sample_size"), "false_positive_pct"

@@ -3,12 +3,12 @@ whole-app report."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import audience, reports
-from feedlens.plans.workspace import run_folder
+from feedlens.plans.workspace import materialize, run_folder
 from feedlens.sources import feed_actions, message_actions
 
 REPORT_AS_OF = date(2025, 5, 5)
@@ -27,24 +27,20 @@ def period_overlay(spark: SparkSession, tables_dir: str, as_of: date = REPORT_AS
 
 def feed_report_text(spark: SparkSession, tables_dir: str, as_of: date = REPORT_AS_OF) -> DataFrame:
     """The text of yesterday's feed report."""
-    from datetime import timedelta
-
-    totals = reports.feed_day_totals(feed_actions(spark, tables_dir), as_of - timedelta(days=1))
-    return reports.feed_report_text(totals)
+    daily = reports.feed_window(feed_actions(spark, tables_dir), as_of, days=1)
+    return reports.feed_report_text(reports.day_totals(daily, as_of - timedelta(days=1)))
 
 
 def feed_report(
     spark: SparkSession, tables_dir: str, as_of: date = REPORT_AS_OF, days: int = 8, text_path: str | None = None
 ) -> DataFrame:
     """The eight days of feed KPIs before ``as_of``; the report text of the
-    last day is written as a side output to ``text_path`` (by default in a
-    fresh run folder)."""
-    from datetime import timedelta
-
-    feed = feed_actions(spark, tables_dir)
-    text = reports.feed_report_text(reports.feed_day_totals(feed, as_of - timedelta(days=1)))
-    text.select("text").write.mode("overwrite").text(text_path or f"{run_folder(spark, 'feed_report')}/text")
-    return reports.feed_window(feed, as_of, days)
+    last day is written as a side output to the new folder ``text_path`` (by
+    default in a fresh run folder)."""
+    daily = materialize(reports.feed_window(feed_actions(spark, tables_dir), as_of, days))
+    text = reports.feed_report_text(reports.day_totals(daily, as_of - timedelta(days=1)))
+    text.select("text").write.text(text_path or f"{run_folder(spark, 'feed_report')}/text")
+    return daily
 
 
 def app_report(
@@ -53,15 +49,14 @@ def app_report(
     """Yesterday's whole-app KPIs with their change against a week earlier.
 
     Beside the one-row table, the job writes the report text, the weekly
-    audience table and the eight-day overlay under ``side_outputs`` (by
-    default a fresh run folder)."""
+    audience table and the eight-day overlay to new folders under
+    ``side_outputs`` (by default a fresh run folder).  The messages are read
+    once; of the feed, each of the three tables reads its own days and columns."""
     feed, messages = feed_actions(spark, tables_dir), message_actions(spark, tables_dir)
-    report = reports.app_report(feed, messages, as_of, lag_days)
+    report = materialize(reports.app_report(feed, messages, as_of, lag_days))
     folder = side_outputs or run_folder(spark, "app_report")
-    reports.app_report_text(report).select("text").write.mode("overwrite").text(f"{folder}/text")
-    from datetime import timedelta
-
+    reports.app_report_text(report).select("text").write.text(f"{folder}/text")
     wide = audience.weekly_audience_wide(audience.weekly_audience(feed, as_of - timedelta(days=1)))
-    wide.write.mode("overwrite").parquet(f"{folder}/weekly_audience")
-    reports.period_overlay(feed, as_of).write.mode("overwrite").parquet(f"{folder}/overlay")
+    wide.write.parquet(f"{folder}/weekly_audience")
+    reports.period_overlay(feed, as_of).write.parquet(f"{folder}/overlay")
     return report

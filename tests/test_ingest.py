@@ -4,6 +4,7 @@ quarantined with its reasons, nothing lost."""
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from feedlens import schemas
 from feedlens.operators import ingest
@@ -12,6 +13,13 @@ T0 = dt.datetime(2025, 3, 3, 10, 0, 0)
 ATTRS = (0, 30, "Veloria", "Ambergate", "iOS", "ads", 1)
 
 
+def _written(spark, rows, checks, **kwargs):
+    folder = tempfile.mkdtemp(prefix="ingest-") + "/log"
+    ingest.write_checked(rows, checks, folder, **kwargs)
+    table = spark.read.parquet(folder)
+    return table.where("status = 'valid'"), table.where("status = 'invalid'")
+
+
 def test_feed_rows_are_kept_once_or_quarantined(spark):
     # made-up rows: a repeat, odd spellings, missing keys and a bad arm
     rows = [
@@ -25,7 +33,7 @@ def test_feed_rows_are_kept_once_or_quarantined(spark):
         (6, 15, "view", T0, 0, 30, "Veloria", "Ambergate", "iOS", "ads", 7),
     ]
     df = spark.createDataFrame(rows, schemas.FEED_ACTIONS)
-    valid, bad = ingest.split_valid(df, ingest.feed_checks())
+    valid, bad = _written(spark, df, ingest.feed_checks())
     got = sorted((r.user_id, r.post_id) for r in valid.collect())
     assert got == [(1, 10), (2, 11)]
     assert {r.event_date for r in valid.collect()} == {dt.date(2025, 3, 3)}
@@ -35,8 +43,15 @@ def test_feed_rows_are_kept_once_or_quarantined(spark):
     assert reasons[(5, None)] == "missing post_id"
     assert reasons[(None, 14)] == "missing user_id,missing time"
     assert reasons[(6, 15)] == "unknown exp_group"
-    kept_all, _ = ingest.split_valid(df, ingest.feed_checks(), dedupe=False)
-    assert kept_all.count() + bad.count() == df.count()
+
+
+def test_slices_keep_repeats_together_and_invalid_rows_whole(spark):
+    good = [(u % 50, 1, "view", T0, *ATTRS) for u in range(200)]
+    odd = [(1, None, "view", T0, *ATTRS)] * 3 + [(1, 1, "view", None, *ATTRS)] * 2
+    df = spark.createDataFrame(good + odd, schemas.FEED_ACTIONS).repartition(4)
+    valid, bad = _written(spark, df, ingest.feed_checks(), slice_rows=20)
+    assert sorted(r.user_id for r in valid.collect()) == list(range(50))
+    assert sorted(r.reason for r in bad.collect()) == ["missing post_id"] * 3 + ["missing time"] * 2
 
 
 def test_message_to_oneself_is_valid(spark):
@@ -46,6 +61,6 @@ def test_message_to_oneself_is_valid(spark):
         (2, 3, T0, 0, 30, None, None, None, None, None),
     ]
     df = spark.createDataFrame(rows, schemas.MESSAGE_ACTIONS)
-    valid, bad = ingest.split_valid(df, ingest.message_checks())
+    valid, bad = _written(spark, df, ingest.message_checks())
     assert [(r.user_id, r.receiver_id) for r in valid.collect()] == [(1, 1)]
     assert sorted(r.reason for r in bad.collect()) == ["missing receiver_id", "unknown exp_group"]

@@ -62,7 +62,8 @@ def test_ingest_stream_restart_keeps_every_valid_row_once(spark, weekly_files):
     run(stop_after=2)
     run()
     feed = spark.read.parquet(weekly_files)
-    valid, bad = ingest.split_valid(feed, ingest.feed_checks(), dedupe=False)
+    tagged = ingest.with_reason(feed, ingest.feed_checks()).withColumn("event_date", F.to_date("time"))
+    valid, bad = tagged.where("reason IS NULL"), tagged.where("reason IS NOT NULL")
     got = spark.read.parquet(f"{out}/valid").select(*schemas.FEED_ACTIONS.fieldNames(), "event_date")
     assert _sorted(got) == _sorted(valid.select(*schemas.FEED_ACTIONS.fieldNames(), "event_date"))
     assert spark.read.parquet(f"{out}/bad").count() == bad.count()
