@@ -172,3 +172,40 @@ def test_scorecard_corrects_for_several_metrics(spark):
     low, high = sorted((r["a"], r["b"]), key=lambda x: x.p_value)
     assert low.p_adjusted == pytest.approx(2 * low.p_value)
     assert high.p_adjusted == pytest.approx(max(2 * low.p_value, high.p_value))
+
+
+def test_bootstrap_difference_known_answer(spark):
+    # Differences 0.0, 0.1, ..., 1.0 and one replicate without a control CTR.
+    rows = [(i, arm, ctr) for i in range(11) for arm, ctr in ((1, 1.0), (2, 1.0 + i / 10))] + [(11, 1, None), (11, 2, 9.0)]
+    r = X.bootstrap_difference(spark.createDataFrame(rows, "replicate int, exp_group int, ctr double"), 1, 2, level=0.8).first()
+    assert r.replicates == 11 and r.mean_diff == pytest.approx(0.5)
+    assert (r.lo, r.hi) == pytest.approx((0.1, 0.9)) and r.share_positive == pytest.approx(10 / 11)
+
+
+def test_bucket_ctrs_are_ratios_of_sums(spark):
+    rows = [(arm, u, (u * arm) % 7, 10 + u % 5, ((u * arm) % 7) / (10 + u % 5)) for arm in (1, 2) for u in range(200)]
+    units = spark.createDataFrame(rows, "exp_group int, user_id long, likes long, views long, ctr double")
+    want: dict[tuple[int, int], list[tuple]] = {}
+    for row in rows:
+        bucket = xxhash.xxh64_intdigest(struct.pack("<q", row[1]), 0) % 10
+        want.setdefault((row[0], bucket), []).append(row)
+    got = {(r.exp_group, r.bucket): r for r in X.bucketize(units, 10).collect()}
+    assert got.keys() == want.keys()
+    for key, members in want.items():
+        assert got[key].users == len(members)
+        assert got[key].bucket_ctr == pytest.approx(sum(m[2] for m in members) / sum(m[3] for m in members))
+        assert got[key].ctr9 == pytest.approx(sorted(m[4] for m in members)[math.floor(0.9 * len(members))])
+
+
+def test_linearized_likes_are_tested_beside_ctr(spark):
+    # The control arm's CTR is 0.2, so linearized likes are likes - views / 5.
+    arms = {0: [(1, 10), (2, 10), (3, 10)], 3: [(4, 10), (5, 20), (9, 30), (0, 0)]}
+    rows = [(arm, u, likes, views, likes / views if views else None) for arm, us in arms.items() for u, (likes, views) in enumerate(us)]
+    units = spark.createDataFrame(rows, "exp_group int, user_id long, likes long, views long, ctr double")
+    got = {r.metric: r for r in X.linearization_sensitivity(units, [(0, 3)]).collect()}
+    value = {"ctr": lambda l, v: l / v if v else None, "linearized_likes": lambda l, v: l - v / 5}
+    for metric, f in value.items():
+        sides = [[x for x in (f(*u) for u in arms[arm]) if x is not None] for arm in (0, 3)]
+        want = X.welch_test(_sided(spark, *sides)).first()
+        assert (got[metric].n_control, got[metric].n_treatment) == (3, len(sides[1]))
+        assert (got[metric].t, got[metric].df, got[metric].p_value) == pytest.approx((want.t, want.df, want.p_value))
