@@ -78,6 +78,27 @@ def activity_series(feed: DataFrame, messages: DataFrame, start: date | str, end
     return out.withColumn("total_activity", F.col("activity") + F.col("actions_mes"))
 
 
+def scoped_activity_series(
+    feed: DataFrame, messages: DataFrame, start: date | str, end: date | str, by: Sequence[str] = ("country", "os")
+) -> DataFrame:
+    """The activity series of the whole app (``scope`` 'app', ``by`` columns NULL)
+    and of every combination of ``by`` values ('segment').  Each log is read
+    once; it is reduced to users and days before the rows are given both scopes."""
+    keys, day = ["scope", *by, "day"], event_day("time").alias("day")
+    scopes = F.inline(F.array(
+        F.struct(F.lit("app").alias("scope"), *[F.lit(None).cast("string").alias(c) for c in by]),
+        F.struct(F.lit("segment").alias("scope"), *[F.col(c).cast("string").alias(c) for c in by]),
+    ))
+    n = F.count(F.lit(1)).alias("n")
+    f = in_days(feed, start, end).groupBy(day, "user_id", *by).agg(n).select("day", "user_id", "n", scopes)
+    f = f.groupBy(*keys, "user_id").agg(F.sum("n").alias("n"))
+    f = f.groupBy(*keys).agg(F.count(F.lit(1)).alias("dau"), F.sum("n").alias("activity"))
+    m = in_days(messages, start, end).where(F.col("receiver_id").isNotNull()).groupBy(day, *by).agg(n).select("day", "n", scopes)
+    out = join_on_keys(f, m.groupBy(*keys).agg(F.sum("n").alias("actions_mes")), keys, "left")
+    out = out.withColumn("actions_mes", F.coalesce("actions_mes", F.lit(0)).cast("bigint"))
+    return out.withColumn("total_activity", F.col("activity") + F.col("actions_mes"))
+
+
 def flag_period(series: DataFrame, start: date | str, end: date | str, name: str = "anomaly", day: str = "day") -> DataFrame:
     """Add a 0/1 column ``name``: 1 on days in [start, end]."""
     return series.withColumn(name, F.col(day).between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")).cast("int"))

@@ -59,23 +59,32 @@ def _with_key(series: DataFrame) -> DataFrame:
     return series.withColumn("series", F.lit(TARGET))
 
 
+#: What tells the activity series apart: the whole app's and each segment's.
+SCOPE = ["scope", "country", "os"]
+
+
+def _scoped_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = FC.scoped_activity_series(feed_actions(spark, tables_dir), message_actions(spark, tables_dir), *SPAN)
+    return materialize(FC.flag_period(s, *SURGE))
+
+
 def trend_model_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The six damped local-trend models fitted to total activity."""
-    return FC.fit_trend_models(_with_key(_series(spark, tables_dir)), ["series"], TARGET)
+    """The six damped local-trend models fitted to the total activity of the app
+    and of each (country, os) segment."""
+    return FC.fit_trend_models(_scoped_series(spark, tables_dir), SCOPE, TARGET)
 
 
 def regression_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Regressor coefficients of each fitted model."""
-    fits = FC.fit_trend_models(_with_key(_series(spark, tables_dir)), ["series"], TARGET)
-    return FC.regression_coefficients(fits, ["series"])
+    """Regressor coefficients of each fitted model, for the app and each segment."""
+    return FC.regression_coefficients(trend_model_fits(spark, tables_dir), SCOPE)
 
 
-def _dau_future(series: DataFrame, periods: int) -> DataFrame:
+def _dau_future(series: DataFrame, keys: list[str], periods: int) -> DataFrame:
     """DAU forecast (the log-linear trend model without regressors) over the
     future days; it becomes the future DAU regressor."""
-    dau_fit = FC.fit_trend_models(series.withColumn("series", F.lit("dau")), ["series"], "dau", [(0, "loglinear", ())])
-    fut = FC.future_frame(series.withColumn("series", F.lit("dau")), ["series"], periods, {"anomaly": 0})
-    return FC.forecast(dau_fit, fut, ["series"]).select("day", F.col("prediction").alias("dau"))
+    dau_fit = FC.fit_trend_models(series, keys, "dau", [(0, "loglinear", ())])
+    fut = FC.future_frame(series, keys, periods, {"anomaly": 0})
+    return FC.forecast(dau_fit, fut, keys).select(*keys, "day", F.col("prediction").alias("dau"))
 
 
 def segment_series(spark: SparkSession, tables_dir: str, anomaly=SURGE) -> DataFrame:
@@ -112,14 +121,13 @@ def series_forecasts(spark: SparkSession, tables_dir: str, periods: int = HORIZO
 
 def dau_regressor_forecast(spark: SparkSession, tables_dir: str, periods: int = HORIZON) -> DataFrame:
     """DAU forecast 30 days ahead and the total-activity forecasts of the models
-    that use DAU, driven by it."""
-    s = _with_key(_series(spark, tables_dir))
-    dau = _dau_future(s, periods)
-    fits = FC.fit_trend_models(s, ["series"], TARGET).where(F.col("regressors").contains("dau"))
-    fut = FC.future_frame(s, ["series"], periods, {"anomaly": 0}).join(dau, "day", "left")
-    fc = FC.forecast(fits, fut, ["series"])
-    return fc.join(dau.withColumnRenamed("dau", "dau_forecast"), "day", "left").select(
-        "series", "model", "day", "horizon", "dau_forecast", "prediction", "lower", "upper"
+    that use DAU, driven by it, for the app and each segment."""
+    s = _scoped_series(spark, tables_dir)
+    dau = materialize(_dau_future(s, SCOPE, periods))
+    fits = FC.fit_trend_models(s, SCOPE, TARGET, [m for m in FC.TREND_SPECS if "dau" in m[2]])
+    fc = FC.forecast(fits, dau.withColumn("anomaly", F.lit(0)), SCOPE)
+    return FC.join_on_keys(fc, dau.withColumnRenamed("dau", "dau_forecast"), [*SCOPE, "day"]).select(
+        *SCOPE, "model", "day", "horizon", "dau_forecast", "prediction", "lower", "upper"
     )
 
 
@@ -151,7 +159,7 @@ def forecast_report(spark: SparkSession, tables_dir: str, periods: int = HORIZON
     windows, the 30-day forecast total, and whether it is the best by wMAPE."""
     s = _with_key(_series(spark, tables_dir))
     fits = FC.fit_trend_models(s, ["series"], TARGET)
-    fut = FC.future_frame(s, ["series"], periods, {"anomaly": 0}).join(_dau_future(s, periods), "day", "left")
+    fut = FC.future_frame(s, ["series"], periods, {"anomaly": 0}).join(_dau_future(s, ["series"], periods).drop("series"), "day", "left")
     totals = FC.forecast(fits, fut, ["series"]).groupBy("series", "model").agg(
         F.sum("prediction").alias("forecast_total"), F.min("day").alias("forecast_start"), F.max("day").alias("forecast_end")
     )

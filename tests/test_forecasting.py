@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.operators import forecasting as FC
 from feedlens.operators import impact
@@ -117,3 +118,18 @@ def test_interval_widens_with_the_gap_before_the_period(spark):
         r = impact.intervention_effect(s, pre, (start, start + dt.timedelta(days=6))).first()
         width.append(r.abs_effect_upper - r.abs_effect_lower)
     assert width[1] > 1.3 * width[0]
+
+
+def test_scoped_series_match_the_app_and_its_segments(spark, data_dir):
+    from feedlens.sources import feed_actions, message_actions
+
+    tables, span = f"{data_dir}/odd", ("2025-03-03", "2025-05-04")
+    feed, sent = feed_actions(spark, tables), message_actions(spark, tables)
+    rows = FC.scoped_activity_series(feed, sent, *span).collect()
+    columns = ["day", "dau", "activity", "actions_mes", "total_activity"]
+    series = lambda found: sorted(tuple(r[c] for c in columns) for r in found)
+    assert series(r for r in rows if r.scope == "app") == series(FC.activity_series(feed, sent, *span).collect())
+    segments = {(r.country, r.os) for r in rows if r.scope == "segment"}
+    for country, os in [*sorted(segments, key=str)[:2], *[s for s in segments if s[1] is None][:1]]:
+        own = [df.where(F.col("country").eqNullSafe(country) & F.col("os").eqNullSafe(os)) for df in (feed, sent)]
+        assert series(r for r in rows if (r.scope, r.country, r.os) == ("segment", country, os)) == series(FC.activity_series(*own, *span).collect())
