@@ -31,6 +31,11 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _TOKEN = re.compile(r"\S+")
 _EDGE = ".,;:!?()[]{}<>\"'"
+# Digits without white space, and what may stand between two such parts of a number.
+_PART = re.compile(r"(?<!\w)(?<!\w[.-])\+?[0-9]+([.-][0-9]+)*(?![.-]?\w)")
+_GAP = re.compile(r"[\x20\xa0().-]{1,3}")
+_NOT_DIGITS = re.compile(r"[^0-9]+")
+MOST_PARTS = 6
 
 
 def luhn(digits: str) -> bool:
@@ -74,6 +79,8 @@ def identity(token: str) -> str | None:
     of a number, the name part of an address, or a token with an inner digit,
     dot or underscore itself.  Plain words have none."""
     token = token.strip(_EDGE).lower()
+    if token.isalpha():
+        return None
     digits = "".join(c for c in token if c in "0123456789")
     if len(digits) >= 7 and not any(c.isalpha() for c in token):
         return token if token.count(".") == 3 else digits[-10:]
@@ -81,21 +88,83 @@ def identity(token: str) -> str | None:
     return name if len(name) >= 5 and any(c in "0123456789._" for c in name) else None
 
 
+def _endings(key: str) -> list[str]:
+    """The identity itself and, of a number, its last seven digits or more."""
+    return [key[i:] for i in range(len(key) - 6)] if key.isdigit() and len(key) > 7 else [key]
+
+
+def links_of(words: list[str]) -> list[tuple[int, int]]:
+    """Each mention with the one before it.  Numbers are the same if one ends in
+    the other, as without its country or area code."""
+    whole: dict[str, int] = {}
+    ending: dict[str, int] = {}
+    links = []
+    for i, word in enumerate(words):
+        if key := identity(word):
+            ends = _endings(key)
+            before = max(ending.get(key, -1), *(whole.get(e, -1) for e in ends))
+            if before >= 0:
+                links.append((before, i))
+            whole[key] = i
+            ending.update(dict.fromkeys(ends, i))
+    return links
+
+
+def _split_numbers(text: str, found: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Numbers in several parts, such as (171) 555-2028, outside the ``found`` ranges.
+
+    Which parts belong together shows where the same digits stand elsewhere in
+    the text; of several readings the first and longest counts."""
+    places: dict[str, set[int]] = {}
+    for a, b in found:
+        if (key := identity(text[a:b])) and key.isdigit():
+            for e in _endings(key):
+                places.setdefault(e, set()).add(b)
+    readings = []
+    for start, stop in zip([0, *(b for _, b in found)], [*(a for a, _ in found), len(text)]):
+        parts = [m.span() for m in _PART.finditer(text, start, stop)]
+        for i, (a, _) in enumerate(parts):
+            digits = ""
+            for j in range(i, min(i + MOST_PARTS, len(parts))):
+                if j > i and not _GAP.fullmatch(text, parts[j - 1][1], parts[j][0]):
+                    break
+                part, b = text[slice(*parts[j])], parts[j][1]
+                digits += _NOT_DIGITS.sub("", part)
+                if j > i and len(digits) > 19:
+                    break
+                if len(digits) < 7 or j == i and part.count(".") == 3:
+                    continue
+                for e in _endings(digits[-10:]):
+                    places.setdefault(e, set()).add(b)
+                if j > i:
+                    bracket = a > start and text[a - 1] == "(" and ")" in text[a:b]
+                    readings.append((a - bracket, b, digits[-10:]))
+    out, end = [], 0
+    for a, b, key in sorted(readings, key=lambda r: (r[0], -r[1])):
+        if a >= end and len(places[key]) > 1:
+            out.append((a, b))
+            end = b
+    return out
+
+
 def tokens_of(text: str, spans: list[Span]) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Token ranges and whether the patterns found them; a span is one token."""
+    """Token ranges and whether the patterns found them; a span is one token, and
+    so is a number in several parts that the text repeats."""
+    found: list[tuple[int, int]] = []
+    for a, b in sorted((a, b) for _, a, b in spans):
+        if not found or a >= found[-1][1]:
+            found.append((a, b))
+    numbers = _split_numbers(text, found) if _DIGIT.search(text) else []
     ranges: list[tuple[int, int]] = []
     known: list[bool] = []
     end = 0
-    for a, b in [*sorted((a, b) for _, a, b in spans), (len(text), len(text))]:
-        if a < end:
-            continue
-        for m in _TOKEN.finditer(text, end, a):
-            ranges.append(m.span())
-            known.append(False)
-        if b > a:
-            ranges.append((a, b))
-            known.append(True)
+    for a, b, hit in sorted([(a, b, True) for a, b in found] + [(a, b, False) for a, b in numbers]):
+        between = [m.span() for m in _TOKEN.finditer(text, end, a)]
+        ranges += [*between, (a, b)]
+        known += [False] * len(between) + [hit]
         end = b
+    ranges += [m.span() for m in _TOKEN.finditer(text, end)]
+    known += [False] * (len(ranges) - len(known))
     return ranges, np.array(known, dtype=bool)
 
 
@@ -129,13 +198,7 @@ class SkipChainField:
             return []
         ranges, known = tokens_of(text, spans)
         words = [text[a:b] for a, b in ranges]
-        last: dict[str, int] = {}
-        links = []
-        for i, word in enumerate(words):
-            if key := identity(word):
-                if key in last:
-                    links.append((last[key], i))
-                last[key] = i
+        links = links_of(words)
         if not any(known[i] != known[j] or not known[i] for i, j in links):
             return []
         own = np.where(known, 12.0, self.shape_odds[[shape(w) for w in words]])
@@ -144,10 +207,11 @@ class SkipChainField:
         out = []
         for i in sorted(linked):
             if not known[i] and belief[i] > 0:
-                a, b = ranges[i]
-                word = words[i]
-                a += len(word) - len(word.lstrip(_EDGE))
-                out.append(("related", a, a + len(word.strip(_EDGE))))
+                word, core = words[i], words[i].strip(_EDGE)
+                skipped = word.index(core)
+                if ")" in core.partition("(")[0] and word[:skipped].endswith("("):
+                    core, skipped = "(" + core, skipped - 1
+                out.append(("related", ranges[i][0] + skipped, ranges[i][0] + skipped + len(core)))
         return out
 
     def _propagate(self, own: np.ndarray, links: np.ndarray) -> np.ndarray:
@@ -182,12 +246,7 @@ def fit(texts: list[str]) -> SkipChainField:
         seen += np.bincount(shapes, minlength=SHAPES)
         hits += np.bincount(shapes, weights=known, minlength=SHAPES)
         np.add.at(pairs, (known[:-1].astype(int), known[1:].astype(int)), 1)
-        last: dict[str, bool] = {}
-        for (a, b), k in zip(ranges, known.tolist()):
-            if key := identity(text[a:b]):
-                if key in last:
-                    same[last[key] == k] += 1
-                last[key] = k
+        same.update(bool(known[i] == known[j]) for i, j in links_of([text[a:b] for a, b in ranges]))
     odds = np.log(hits) - np.log(np.maximum(seen - hits, 0.5))
     chain = np.log(pairs[0, 0] * pairs[1, 1] / (pairs[0, 1] * pairs[1, 0])) / 2
     return SkipChainField(odds, float(np.clip(chain, -4, 1)), float(2 * np.log(same[True] / same[False])))

@@ -57,6 +57,14 @@ def test_distant_mentions_are_found():
     assert field.related("nothing here", []) == []
 
 
+def test_numbers_in_parts_are_found_again():
+    """All data below is made up."""
+    field = pd.fit(["Some words here and more, call +1 (555) 010-9999 today"] * 50 + ["plain text without anything"] * 50)
+    for again in ["(171) 555-2028", "171 555 2028", "1 171.555.2028", "555 2028", "555-2028"]:
+        text = f"Call +1 (171) 555-2028 now. Some more words, then {again} 10 times in 2024."
+        assert [text[a:b] for _, a, b in field.related(text, pd.pattern_spans(text))] == [again]
+
+
 def test_odd_rows(spark):
     found = odd(spark).select("doc_id", pd.find(F.col("text"), pd.train(odd(spark))).alias("f")).select("doc_id", "f.*").collect()
     assert len(found) == 11 and {r.spans for r in found} == {""}
