@@ -191,11 +191,9 @@ class SkipChainField:
     def related(self, text: str, spans: list[Span]) -> list[Span]:
         """Tokens that are personal because of the others in the document.
 
-        Without a span there is nothing to be consistent with.  Mentions are
-        linked in a row, each to the next, so a token repeated many times has
-        no more links than mentions."""
-        if not spans:
-            return []
+        Only repeated mentions are looked at, whether or not a pattern found
+        one of them.  They are linked in a row, each to the next, so a token
+        repeated many times has no more links than mentions."""
         ranges, known = tokens_of(text, spans)
         words = [text[a:b] for a, b in ranges]
         links = links_of(words)

@@ -65,6 +65,14 @@ def test_numbers_in_parts_are_found_again():
         assert [text[a:b] for _, a, b in field.related(text, pd.pattern_spans(text))] == [again]
 
 
+def test_repeated_numbers_are_found_without_a_pattern():
+    """All data below is made up."""
+    field = pd.fit(["Some words here and more, call +1 (555) 010-9999 today"] * 50 + ["plain text without anything"] * 50)
+    text = "Call 555-123-4567 now. Some more words, then 555-123-4567 again."
+    assert pd.pattern_spans(text) == []
+    assert [text[a:b] for _, a, b in field.related(text, [])] == ["555-123-4567"] * 2
+
+
 def test_odd_rows(spark):
     found = odd(spark).select("doc_id", pd.find(F.col("text"), pd.train(odd(spark))).alias("f")).select("doc_id", "f.*").collect()
     assert len(found) == 11 and {r.spans for r in found} == {""}
