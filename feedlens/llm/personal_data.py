@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -171,6 +172,8 @@ def tokens_of(text: str, spans: list[Span]) -> tuple[list[tuple[int, int]], np.n
 def shape(token: str) -> int:
     """A token's class for its own potential: digits and their number, an @, inner
     marks, or a plain word."""
+    if token.isalpha():
+        return 0
     digits = sum(c in "0123456789" for c in token)
     return 0 if not digits and "@" not in token else 1 + min(digits, 15) // 4 + 4 * ("@" in token) + 8 * any(c.isalpha() for c in token)
 
@@ -230,32 +233,52 @@ class SkipChainField:
         return own + np.bincount(to, weights=message, minlength=n)
 
 
-def fit(texts: list[str]) -> SkipChainField:
-    """Estimate the potentials from what the patterns find in ``texts``.
-
-    The shape potentials are smoothed log-odds; the shared ones are twice the
-    log-odds that linked tokens agree, for neighbours relative to chance."""
-    seen, hits = np.ones(SHAPES) * 2, np.ones(SHAPES)
-    same: Counter[bool] = Counter({True: 50, False: 1})
-    pairs = np.ones((2, 2))
+def tally(texts: Iterable[str]) -> np.ndarray:
+    """What the potentials are estimated from, as counts that can be added up:
+    tokens and pattern hits by shape, neighbours by whether each is a hit, and
+    linked mentions that differ or agree in that."""
+    seen, hits, pairs, same = (np.zeros(n, dtype=np.int64) for n in (SHAPES, SHAPES, 4, 2))
     for text in texts:
         ranges, known = tokens_of(text, pattern_spans(text))
-        shapes = np.array([shape(text[a:b]) for a, b in ranges], dtype=np.int64)
+        words = [text[a:b] for a, b in ranges]
+        shapes = np.array([shape(w) for w in words], dtype=np.int64)
         seen += np.bincount(shapes, minlength=SHAPES)
-        hits += np.bincount(shapes, weights=known, minlength=SHAPES)
-        np.add.at(pairs, (known[:-1].astype(int), known[1:].astype(int)), 1)
-        same.update(bool(known[i] == known[j]) for i, j in links_of([text[a:b] for a, b in ranges]))
+        hits += np.bincount(shapes[known], minlength=SHAPES)
+        pairs += np.bincount(2 * known[:-1] + known[1:], minlength=4)
+        for i, j in links_of(words):
+            same[int(known[i] == known[j])] += 1
+    return np.concatenate([seen, hits, pairs, same])
+
+
+def field_of(counts: np.ndarray) -> SkipChainField:
+    """The potentials for the counts of :func:`tally`.
+
+    The shape potentials are smoothed log-odds; the shared ones are twice the
+    log-odds that linked tokens agree, for neighbours relative to chance."""
+    seen, hits, pairs, same = np.split(counts.astype(float), [SHAPES, 2 * SHAPES, 2 * SHAPES + 4])
+    seen, hits, pairs, same = seen + 2, hits + 1, pairs + 1, same + [1, 50]
     odds = np.log(hits) - np.log(np.maximum(seen - hits, 0.5))
-    chain = np.log(pairs[0, 0] * pairs[1, 1] / (pairs[0, 1] * pairs[1, 0])) / 2
-    return SkipChainField(odds, float(np.clip(chain, -4, 1)), float(2 * np.log(same[True] / same[False])))
+    chain = np.log(pairs[0] * pairs[3] / (pairs[1] * pairs[2])) / 2
+    return SkipChainField(odds, float(np.clip(chain, -4, 1)), float(2 * np.log(same[1] / same[0])))
+
+
+def fit(texts: list[str]) -> SkipChainField:
+    """Estimate the potentials from what the patterns find in ``texts``."""
+    return field_of(tally(texts))
+
+
+def train(docs: DataFrame) -> SkipChainField:
+    """Fit on all documents; each task counts its own, and only counts are moved."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = tally(text.as_py() or "" for batch in batches for text in batch.column(0))
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(counts)), pa.int32()), pa.array(counts)], ["item", "n"])
 
-def train(docs: DataFrame, texts: int = 2000, longest: int = 20_000) -> SkipChainField:
-    """Fit on a bounded sample: ``texts`` documents picked by a hash of the id,
-    none longer than ``longest`` characters."""
-    ids = docs.where(F.col("doc_id").isNotNull() & (F.length("text") <= longest)).select("doc_id", F.xxhash64("doc_id").alias("order"))
-    picked = ids.orderBy("order", "doc_id").limit(texts).select("doc_id").distinct()
-    return fit([r.text for r in docs.join(F.broadcast(picked), "doc_id").where(F.length("text") <= longest).select("text").collect()])
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "item int, n long")
+    counts = np.zeros(2 * SHAPES + 6, dtype=np.int64)
+    for r in counted.groupBy("item").agg(F.sum("n").alias("n")).collect():
+        counts[r["item"]] = r.n
+    return field_of(counts)
 
 
 def listed(spans: list[Span]) -> str:

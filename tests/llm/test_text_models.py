@@ -73,6 +73,16 @@ def test_repeated_numbers_are_found_without_a_pattern():
     assert [text[a:b] for _, a, b in field.related(text, [])] == ["555-123-4567"] * 2
 
 
+def test_potentials_count_all_documents(spark):
+    """All data below is made up; the only phone number is in a long text."""
+    texts = ["plain words only"] * 2500 + ["word " * 5000 + "+1 (555) 010-9999"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    trained, fitted = pd.train(docs), pd.fit(texts)
+    assert trained.shape_odds.tolist() == fitted.shape_odds.tolist()
+    assert (trained.chain, trained.skip) == (fitted.chain, fitted.skip)
+    assert trained.shape_odds[pd.shape("+1 (555) 010-9999")] > 0
+
+
 def test_odd_rows(spark):
     found = odd(spark).select("doc_id", pd.find(F.col("text"), pd.train(odd(spark))).alias("f")).select("doc_id", "f.*").collect()
     assert len(found) == 11 and {r.spans for r in found} == {""}
