@@ -78,19 +78,20 @@ def _place(seed: int) -> Column:
 class Mix:
     """How many words of each document to take.  :meth:`apply` adds the columns
     ``source_size``, ``target`` and ``taken`` to rows with doc_id, source and
-    ``size``."""
+    ``size``.  ``shards`` has the number of shards of each source."""
 
-    def __init__(self, cuts: DataFrame, shards: int, seed: int) -> None:
+    def __init__(self, cuts: DataFrame, shards: DataFrame, seed: int) -> None:
         self.cuts, self.shards, self.seed = cuts, shards, seed
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Null sources form a source of their own.  Rows that repeat a doc_id
         have the same place in the order and are cut alike."""
         place, cut = _place(self.seed), self.cuts.alias("cut")
-        docs = docs.alias("doc")
+        of = F.broadcast(self.shards.alias("of"))
+        docs = docs.alias("doc").join(of, F.col("doc.source").eqNullSafe(F.col("of.source")))
         part = F.when(place < F.col("cut.place"), F.col("doc.size"))
         part = part.when(place == F.col("cut.place"), F.least("doc.size", "cut.words")).otherwise(0)
-        same = F.col("doc.source").eqNullSafe(F.col("cut.source")) & (F.pmod(place, F.lit(self.shards)) == F.col("cut.shard"))
+        same = F.col("doc.source").eqNullSafe(F.col("cut.source")) & (F.pmod(place, F.col("of.shards")) == F.col("cut.shard"))
         return docs.join(F.broadcast(cut), same).select(
             "doc.*",
             "cut.source_size",
@@ -109,14 +110,19 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix over ``sizes`` (doc_id, source, size in words).
 
-    Sources are weighed in code-point order, null last.  The driver holds one
+    Sources are weighed in code-point order, null last.  A source has a shard
+    for every ``shard_words`` of its own words, so that a small one stays whole
+    beside large ones and its shards are not smaller than a block.  The driver holds one
     figure per source and shard, at most ``MOST_SHARDS`` shards a source; so
     does each task that applies the mix.  An empty table gives an empty plan."""
     spark = sizes.sparkSession
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    shards = min(MOST_SHARDS, 1 + total // shard_words)
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()
+    shards = spark.createDataFrame(
+        [(r.source, min(MOST_SHARDS, 1 + (r["size"] or 0) // shard_words)) for r in totals], "source string, shards long"
+    )
     place = _place(seed)
-    placed = sizes.select("source", F.pmod(place, F.lit(shards)).alias("shard"), place.alias("place"), "size")
+    placed = sizes.alias("s").join(F.broadcast(shards.alias("of")), F.expr("s.source <=> of.source"))
+    placed = placed.select("s.source", F.pmod(place, F.col("of.shards")).alias("shard"), place.alias("place"), "size")
     held = placed.groupBy("source", "shard").agg(F.sum("size").alias("size")).collect()
     by: dict[str | None, dict[int, int]] = {}
     for r in sorted(held, key=lambda r: (r.source is None, r.source or "", r.shard)):

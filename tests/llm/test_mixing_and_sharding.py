@@ -38,6 +38,14 @@ def test_mix_takes_what_was_planned(spark):
     assert mix.agg(F.sum(mixing.words(F.col("text")))).first()[0] == taken.agg(F.sum("taken")).first()[0]
 
 
+def test_small_source_beside_a_large_one_meets_its_target(spark):
+    sizes = spark.range(2500).selectExpr("id AS doc_id", "IF(id < 500, 'small', 'zlarge') AS source", "IF(id < 500, 10L, 10000L) AS size")
+    taken = mixing.plan_mix(sizes, shard_words=20_000).apply(sizes).where("source = 'small'")
+    r = taken.agg(F.sum("taken").alias("t"), F.first("target").alias("target"), F.count("*").alias("n")).first()
+    assert (r.n, r.target) == (500, 10_000)
+    assert abs(r.t - r.target) <= mixing.BLOCK_WORDS
+
+
 def test_excerpt_keeps_white_space(spark):
     text = spark.createDataFrame([("  a\n\tb  c d ",)], "text string")
     assert text.select(mixing.excerpt(F.col("text"), F.lit(3))).first()[0] == "  a\n\tb  c"
