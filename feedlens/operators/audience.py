@@ -65,37 +65,16 @@ def weekly_audience(events: DataFrame, as_of: date | str) -> DataFrame:
     )
 
 
-def weekly_audience_approx(events: DataFrame, as_of: date | str, log_size: int = 16) -> DataFrame:
-    """The weekly audience estimated from one theta sketch of users per week.
-
-    Users are neither grouped nor sorted; each task sketches the days it
-    reads.  A week is then compared with the week before: users in both are
-    'retained', the others 'new' or 'gone'.  Weeks of up to 2 ** ``log_size``
-    users are counted exactly.  Beyond that a status held by a share s of the
-    two weeks' users has a relative standard error of about
-    2 ** (-``log_size`` / 2) / sqrt(s), and one held by a handful of users may
-    be missing."""
-    sketched = events.groupBy(event_day("time").alias("day")).agg(F.theta_sketch_agg("user_id", log_size).alias("users"))
-    weeks = sketched.groupBy(monday(F.col("day")).alias("week")).agg(F.theta_union_agg("users", log_size).alias("users"))
-    last_week = monday(F.lit(str(as_of)).cast("date"))
-    # Every week meets itself as the current and, a week later, as the previous one.
-    entries = F.array(
-        F.struct(F.col("week").alias("week"), F.col("users").alias("now"), F.lit(None).cast("binary").alias("before")),
-        F.struct(F.date_add("week", 7).alias("week"), F.lit(None).cast("binary").alias("now"), F.col("users").alias("before")),
-    )
-    pairs = weeks.select(F.inline(entries)).groupBy("week").agg(F.max("now").alias("now"), F.max("before").alias("before"))
-    now, before = F.col("now"), F.col("before")
-    size = lambda users: F.theta_sketch_estimate(users).cast("double")
-    both = now.isNotNull() & before.isNotNull()
-    statuses = F.array(
-        F.struct(F.lit("retained").alias("status"), F.when(both, size(F.theta_intersection(now, before))).alias("num_users")),
-        F.struct(F.lit("new").alias("status"), F.when(both, size(F.theta_difference(now, before))).otherwise(size(now)).alias("num_users")),
-        F.struct(
-            F.lit("gone").alias("status"),
-            F.when(F.col("week") <= last_week, -F.when(both, size(F.theta_difference(before, now))).otherwise(size(before))).alias("num_users"),
-        ),
+def weekly_audience_approx(events: DataFrame, as_of: date | str, rsd: float = 0.01) -> DataFrame:
+    """The weekly audience with HyperLogLog++ estimates of the distinct users
+    in each (week, status) cell; the set of cells is exact."""
+    st = _week_statuses(events, as_of, lifecycle=False)
+    est = st.groupBy("week", "status").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("n"))
+    return est.select(
+        "week",
+        "status",
+        F.when(F.col("status") == "gone", -F.col("n")).otherwise(F.col("n")).alias("num_users"),
     )
-    return pairs.select("week", F.inline(statuses)).where("num_users != 0")
 
 
 def weekly_audience_wide(audience: DataFrame) -> DataFrame:

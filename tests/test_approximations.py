@@ -34,6 +34,12 @@ def test_weekly_audience_estimates(weeks):
     _near(audience.weekly_audience_approx(weeks, "2025-03-20"), exact, ["week", "status"], ["num_users"])
 
 
+def test_weekly_audience_keeps_rows_of_few_users(spark):
+    """Made-up activity: all but two of 200,000 users come back, and two are new."""
+    weeks = _events(spark, 0, 200_000, "2025-03-04 10:00:00").unionByName(_events(spark, 2, 200_002, "2025-03-12 10:00:00"))
+    _near(audience.weekly_audience_approx(weeks, "2025-03-20"), audience.weekly_audience(weeks, "2025-03-20"), ["week", "status"], ["num_users"])
+
+
 def test_active_user_estimates(spark, weeks):
     sent = _events(spark, 100_000, 200_000, "2025-03-12 11:00:00")
     _near(
