@@ -10,16 +10,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import archive, exact_dedup, mixing, neighbours, packing, personal_data, sharding, simhash, toxicity
+from feedlens.llm import archive, exact_dedup, mixing, neighbours, packing, personal_data, sharding, simhash, token_counts, toxicity
 from feedlens.llm.storage import stored
 from feedlens.plans.workspace import run_folder
 
-TOKENIZER = "word_bpe_49k.json"
+TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
 SHARDS = 24
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,3 +95,8 @@ def packed(docs: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(docs, tokenizer_path())
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
     return packing.pack(stored(digests, "pieces"))
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How many tokens each document has, and whether that is over the limit."""
+    return token_counts.count_tokens(documents(spark, tables), tokenizer_path(name=PIECE_MODEL))
