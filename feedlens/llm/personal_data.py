@@ -36,7 +36,8 @@ _EDGE = ".,;:!?()[]{}<>\"'"
 _PART = re.compile(r"(?<!\w)(?<!\w[.-])\+?[0-9]+([.-][0-9]+)*(?![.-]?\w)")
 _GAP = re.compile(r"[\x20\xa0().-]{1,3}")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
-MOST_PARTS = 6
+#: A number has at most so many digits, and so many parts.
+MOST_DIGITS = 19
 
 
 def luhn(digits: str) -> bool:
@@ -65,7 +66,8 @@ def pattern_spans(text: str) -> list[Span]:
     out = _emails(text) if "@" in text else []
     if not _DIGIT.search(text):
         return out
-    out += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    small = lambda part: len(part) < 4 and int(part or "0") < 256
+    out += [("ip", *m.span()) for m in _IP.finditer(text) if all(small(p.lstrip("0")) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and luhn(digits):
@@ -126,12 +128,12 @@ def _split_numbers(text: str, found: list[tuple[int, int]]) -> list[tuple[int, i
         parts = [m.span() for m in _PART.finditer(text, start, stop)]
         for i, (a, _) in enumerate(parts):
             digits = ""
-            for j in range(i, min(i + MOST_PARTS, len(parts))):
+            for j in range(i, min(i + MOST_DIGITS, len(parts))):
                 if j > i and not _GAP.fullmatch(text, parts[j - 1][1], parts[j][0]):
                     break
                 part, b = text[slice(*parts[j])], parts[j][1]
                 digits += _NOT_DIGITS.sub("", part)
-                if j > i and len(digits) > 19:
+                if j > i and len(digits) > MOST_DIGITS:
                     break
                 if len(digits) < 7 or j == i and part.count(".") == 3:
                     continue

@@ -1,5 +1,7 @@
 """Toxicity and personal data."""
 
+import re
+from decimal import Decimal
 from random import Random
 
 import pyarrow as pa
@@ -47,6 +49,34 @@ def test_patterns():
     ]
 
 
+def plain_patterns(text):
+    """The kinds as plain patterns, without the shortcuts."""
+    number = lambda m: re.sub("[^0-9]", "", m[0])
+    fits = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(Decimal(p) <= 255 for p in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(number(m)) <= 19 and pd.luhn(number(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(number(m)) <= 15),
+    }
+    return [(kind, *m.span()) for kind, (pattern, right) in fits.items() for m in re.finditer(pattern, text) if right(m)]
+
+
+def test_patterns_against_plain_ones():
+    """Made-up texts of the characters that the patterns care about."""
+    draw = Random(9)
+    for letters in ["ab@@..-_ 12", "0123456789.. ", "00112345 -+()."]:
+        for _ in range(4000):
+            text = "".join(draw.choices(letters, k=draw.randint(0, 40)))
+            assert pd.pattern_spans(text) == plain_patterns(text), text
+    cards = [f"{n:016d}" for n in range(4111111111111100, 4111111111111200)]
+    assert pd.pattern_spans(";".join(cards)) == plain_patterns(";".join(cards)) != []
+
+
+def test_very_long_numbers():
+    assert pd.pattern_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+    assert pd.pattern_spans("9" * 5000 + ".1.1.1") == []
+
+
 def test_distant_mentions_are_found():
     """All data below is made up."""
     sample = ["Some words here jane.roe77@mail.example and more, call +1 (555) 010-9999 today"] * 50
@@ -60,7 +90,7 @@ def test_distant_mentions_are_found():
 def test_numbers_in_parts_are_found_again():
     """All data below is made up."""
     field = pd.fit(["Some words here and more, call +1 (555) 010-9999 today"] * 50 + ["plain text without anything"] * 50)
-    for again in ["(171) 555-2028", "171 555 2028", "1 171.555.2028", "555 2028", "555-2028"]:
+    for again in ["(171) 555-2028", "171 555 2028", "1 171.555.2028", "555 2028", "555-2028", "1 7 1 5 5 5 2 0 2 8"]:
         text = f"Call +1 (171) 555-2028 now. Some more words, then {again} 10 times in 2024."
         assert [text[a:b] for _, a, b in field.related(text, pd.pattern_spans(text))] == [again]
 
