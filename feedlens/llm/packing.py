@@ -16,23 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.memory import WordMemory, by_bytes
 from feedlens.llm.storage import stored
 
 CAPACITY = 2048
 GROUP_ROWS = 200_000
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 1_500_000
 
-_memory: dict[str, tuple[object, dict[str, bytes]]] = {}
+_memory: dict[str, tuple[object, WordMemory]] = {}
 
 
-def _tokenizer(path: str) -> tuple[object, dict[str, bytes]]:
+def _tokenizer(path: str) -> tuple[object, WordMemory]:
     """The tokenizer and the words this Python worker has seen; kept between tasks."""
     if path not in _memory:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        _memory[path] = (Tokenizer.from_file(path), {})
+        _memory[path] = (Tokenizer.from_file(path), WordMemory())
     return _memory[path]
 
 
@@ -43,8 +42,7 @@ def encode(texts: pa.Array, path: str) -> list[bytes]:
     encoded once and texts are put together from the words' ids.  Texts that
     may hold a special token are encoded whole."""
     tokenizer, known = _tokenizer(path)
-    if len(known) > REMEMBERED:
-        known.clear()
+    known.make_room()
     texts = pc.fill_null(texts, "")
     apart = pc.replace_substring_regex(texts, r"([A-Za-z])([.,])([ \n]|$)", r"\1 \2\3")
     lists = pc.split_pattern(pc.replace_substring(apart, "\n", " "), " ")
@@ -53,8 +51,8 @@ def encode(texts: pa.Array, path: str) -> list[bytes]:
     new = [w for w in distinct if w not in known]
     for at in range(0, len(new), 10_000):
         some = new[at : at + 10_000]
-        for w, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-            known[w] = np.array(e.ids, dtype="<u4").tobytes()
+        found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        known.learn(some, [np.array(e.ids, dtype="<u4").tobytes() for e in found], 50)
     ids = [known[w] for w in distinct]
     length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     first = np.cumsum(length) - length
@@ -84,8 +82,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
+            for batch in by_bytes(whole, whole["text"]):
                 rows, piece, ids = [], [], []
                 for i, found in enumerate(encode(batch["text"], tokenizer_path)):
                     found += end

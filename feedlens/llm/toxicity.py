@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.memory import WordMemory, by_bytes
+
 BUCKETS = 1 << 20
 POSITIVES, UNLABELLED = 3000, 9000
 _WORD = re.compile(r"[^\W\d_]+")
@@ -32,7 +34,7 @@ def word_features(word: str) -> list[int]:
     return out
 
 
-def text_features(texts: pa.Array, known: dict[str, list[int]], keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def text_features(texts: pa.Array, known: WordMemory, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of text number and feature.  ``known`` remembers the
     features of words, only those in the sorted array ``keep`` if it is given."""
     texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
@@ -40,12 +42,10 @@ def text_features(texts: pa.Array, known: dict[str, list[int]], keep: np.ndarray
     words = lists.flatten().dictionary_encode()
     distinct = words.dictionary.to_pylist()
     wanted = None if keep is None else set(keep.tolist())
-    if len(known) > 2_000_000:
-        known.clear()
-    for w in distinct:
-        if w not in known:
-            found = word_features(w)
-            known[w] = found if wanted is None else [f for f in found if f in wanted]
+    known.make_room()
+    new = [w for w in distinct if w not in known]
+    found = map(word_features, new)
+    known.learn(new, [x if wanted is None else [f for f in x if f in wanted] for x in found], 64)
     features = [known[w] for w in distinct]
     length = np.fromiter(map(len, features), np.int64, len(features))
     flat = np.fromiter((f for x in features for f in x), np.int64, int(length.sum()))
@@ -67,12 +67,15 @@ class ToxicityModel:
     features: np.ndarray
     weights: np.ndarray
     bias: float
-    _known: dict[str, list[int]] = field(default_factory=dict)
+    _known: WordMemory = field(default_factory=WordMemory)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_known": {}}
+        return self.__dict__ | {"_known": WordMemory()}
 
     def scores(self, texts: pa.Array) -> np.ndarray:
+        return np.concatenate([np.zeros(0), *map(self._scores, by_bytes(texts, texts))])
+
+    def _scores(self, texts: pa.Array) -> np.ndarray:
         row, feature = text_features(texts, self._known, self.features)
         weight = self.weights[np.searchsorted(self.features, feature)] if len(feature) else np.zeros(0)
         return _sigmoid(self.bias + np.bincount(row, weights=weight, minlength=len(texts)))
@@ -160,7 +163,7 @@ def train(docs: DataFrame, labels: DataFrame, positives: int = POSITIVES, unlabe
     )
 
     def extract(texts: pa.Array) -> pa.Array:
-        row, feature = text_features(texts, {})
+        row, feature = text_features(texts, WordMemory())
         offsets = np.searchsorted(row, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(feature.astype(np.int32)))
 
