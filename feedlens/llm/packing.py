@@ -21,6 +21,8 @@ from feedlens.llm.storage import stored
 
 CAPACITY = 2048
 GROUP_ROWS = 200_000
+#: What a worker remembers about words, which are many and dear to tokenise.
+REMEMBERED_BYTES = 128 << 20
 
 _memory: dict[str, tuple[object, WordMemory]] = {}
 
@@ -42,7 +44,7 @@ def encode(texts: pa.Array, path: str) -> list[bytes]:
     encoded once and texts are put together from the words' ids.  Texts that
     may hold a special token are encoded whole."""
     tokenizer, known = _tokenizer(path)
-    known.make_room()
+    known.make_room(REMEMBERED_BYTES)
     texts = pc.fill_null(texts, "")
     apart = pc.replace_substring_regex(texts, r"([A-Za-z])([.,])([ \n]|$)", r"\1 \2\3")
     lists = pc.split_pattern(pc.replace_substring(apart, "\n", " "), " ")
