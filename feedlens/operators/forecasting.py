@@ -240,7 +240,9 @@ def fit_trend_models(
     schema = T.StructType(key_fields + FIT_FIELDS)
     # One group per series, fitting every spec in the same call: a series is
     # shipped to Python once, however many models it gets.
-    return rows.groupBy(*keys).applyInPandas(_fit_group_function(key_fields, phi, specs), schema)
+    # Fitting takes long for so few rows, so the groups are dealt to all tasks.
+    tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(_fit_group_function(key_fields, phi, specs), schema)
 
 
 def _damped_sum(phi: Column, h: Column) -> Column:

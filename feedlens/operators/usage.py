@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import event_day, is_like, is_view, monday, window_start
+from feedlens.functions.columns import event_day, is_like, is_view, monday, seconds_of_day, window_start
 from feedlens.operators.metrics import in_days
 
 QUARTER = 15 * 60
@@ -72,7 +72,7 @@ def intraday_alerts(feed: DataFrame, messages: DataFrame, start: date, end: date
     long = wide.select("window_start", *[F.coalesce(F.col(c), zero).alias(c) for c in ALERT_METRICS]).unpivot(
         ["window_start"], list(ALERT_METRICS), "metric", "value"
     )
-    before = Window.partitionBy("metric", F.date_format("window_start", "HH:mm")).orderBy("window_start").rowsBetween(-7, -1)
+    before = Window.partitionBy("metric", seconds_of_day("window_start")).orderBy("window_start").rowsBetween(-7, -1)
     seven = long.withColumn("b", F.array_sort(F.collect_list("value").over(before))).where(F.col("window_start") >= F.lit(start).cast("timestamp_ntz"))
     q1, q3 = (F.get("b", F.lit(1)) + F.get("b", F.lit(2))) / 2, (F.get("b", F.lit(4)) + F.get("b", F.lit(5))) / 2
     out = seven.select("window_start", "metric", "value", (q1 - width * (q3 - q1)).alias("lower"), (q3 + width * (q3 - q1)).alias("upper"))

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators import activity, audience, metrics, retention, usage
+from feedlens.operators import activity, audience, drop_causes, metrics, retention, usage
 from feedlens.sources import feed_actions, message_actions
 
 AS_OF = date(2025, 5, 4)
@@ -159,6 +159,18 @@ def dau_drop_segments(
     return retention.dau_drop_segments(feed_actions(spark, tables_dir), day, baseline_start, baseline_end)
 
 
+def dau_drop_causes(
+    spark: SparkSession,
+    tables_dir: str,
+    day: date = date(2025, 4, 21),
+    baseline_start: date = date(2025, 4, 14),
+    baseline_end: date = date(2025, 4, 20),
+) -> DataFrame:
+    """Combinations of attributes that the users lost in a DAU drop have in common."""
+    attributes = ["gender", "age", "country", "city", "os", "source", "exp_group"]
+    return drop_causes.drop_causes(feed_actions(spark, tables_dir), day, baseline_start, baseline_end, attributes)
+
+
 def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: DAU, trailing 7-day and 30-day active users, DAU / MAU."""
     return audience.rolling_active_users(feed_actions(spark, tables_dir))

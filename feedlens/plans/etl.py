@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from feedlens import schemas
-from feedlens.operators import etl, ingest
+from feedlens.operators import audience, etl, history, ingest, retention
 from feedlens.plans.workspace import run_folder
 from feedlens.sources import activity_slices, feed_actions, message_actions
+from feedlens.sources.versions import read_parts
 
 ETL_AS_OF = date(2025, 4, 14)
+SPAN = (date(2025, 3, 3), date(2025, 5, 4))
 
 
 def user_feed_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,6 +100,44 @@ def daily_slice_etl_incremental(
     return etl.read_slice_table(spark, table).where(F.col("event_date").between(first - timedelta(days=1), last - timedelta(days=1)))
 
 
+def _days(first: date, last: date) -> list[date]:
+    return [first + timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def user_activity_history(spark: SparkSession, tables_dir: str, first: date = SPAN[0], last: date = SPAN[1], path: str | None = None) -> DataFrame:
+    """Load each day from ``first`` to ``last`` into the stored history of active days
+    at ``path``, by default in a fresh run folder; return each user's days.
+
+    A load reads its own day of the log and the stored rows of its week."""
+    path = path or run_folder(spark, "user_activity_history")
+    for day in _days(first, last):
+        history.load_active_day(spark, feed_actions(spark, tables_dir), path, day)
+    return history.user_histories(read_parts(spark, path, history.ACTIVITY))
+
+
+def audience_flow_from_history(spark: SparkSession, path: str, as_of: date = SPAN[1]) -> DataFrame:
+    """The weekly audience flow from the stored history of active days alone."""
+    return audience.weekly_audience(read_parts(spark, path, history.ACTIVITY).withColumnRenamed("week", "time"), as_of)
+
+
+def retention_from_history(spark: SparkSession, path: str, as_of: date = SPAN[1]) -> DataFrame:
+    """Daily cohort retention from the stored history of active days alone."""
+    return retention.cohort_retention(history.active_days(read_parts(spark, path, history.ACTIVITY)), as_of)
+
+
+def user_profile_history(spark: SparkSession, tables_dir: str, first: date = SPAN[0], last: date = SPAN[1], path: str | None = None) -> DataFrame:
+    """Load each day from ``first`` to ``last`` into the stored profile history at
+    ``path``, by default in a fresh run folder; return each user's os, gender and age
+    with the days on which they held.
+
+    A load writes only users whose profile changed; a day loaded again may come
+    before others that are stored."""
+    path = path or run_folder(spark, "user_profile_history")
+    for day in _days(first, last):
+        history.load_profile_day(spark, feed_actions(spark, tables_dir), message_actions(spark, tables_dir), path, day)
+    return history.profile_periods(read_parts(spark, path, history.PROFILES))
+
+
 def slice_table_maintenance(
     spark: SparkSession, tables_dir: str, as_of: date = ETL_AS_OF, target: str | None = None, log_path: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import forecasting as FC
 from feedlens.operators import impact
 from feedlens.operators import metrics
-from feedlens.plans.workspace import materialize
+from feedlens.plans.workspace import materialize, run_folder
 from feedlens.sources import feed_actions, message_actions
 
 SPAN = (date(2025, 3, 3), date(2025, 5, 4))
@@ -63,9 +63,13 @@ def _with_key(series: DataFrame) -> DataFrame:
 SCOPE = ["scope", "country", "os"]
 
 
-def _scoped_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _scoped(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = FC.scoped_activity_series(feed_actions(spark, tables_dir), message_actions(spark, tables_dir), *SPAN)
-    return materialize(FC.flag_period(s, *SURGE))
+    return FC.flag_period(s, *SURGE)
+
+
+def _scoped_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(_scoped(spark, tables_dir))
 
 
 def trend_model_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,6 +141,33 @@ def backtest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.backtest(s, TARGET, ["series"])
 
 
+#: Trend model numbers where each regressor set comes as linear, then log-linear.
+SEGMENT_SPECS = [
+    (1 + 2 * i + j, trend, regressors)
+    for i, regressors in enumerate([(), ("dau",), ("dau", "anomaly")])
+    for j, trend in enumerate(["linear", "loglinear"])
+]
+
+
+def segment_forecast_backtests(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Backtest predictions of the six trend models for the total activity of every
+    (country, os) segment.
+
+    ``folder``, by default a fresh run folder, also gets each segment's ``scores``
+    (MAE, MSE, sMAPE, wMAPE, MAPE, RMSSE over rolling backtests) and its
+    ``best_models``, the lowest model number winning a tie."""
+    keys = ["country", "os"]
+    series = materialize(_scoped(spark, tables_dir).where("scope = 'segment'").drop("scope"))
+    folder = folder or run_folder(spark, "segment_backtests")
+    predictions = FC.backtest(series, TARGET, keys, specs=SEGMENT_SPECS)
+    predictions.write.parquet(f"{folder}/predictions")
+    predictions = spark.read.schema(predictions.schema).parquet(f"{folder}/predictions")
+    rolling = predictions.where("window = 'rolling'")
+    FC.score_forecasts(rolling, series, TARGET, keys).drop("window").write.parquet(f"{folder}/scores")
+    FC.best_model(spark.read.parquet(f"{folder}/scores"), keys).write.parquet(f"{folder}/best_models")
+    return predictions.select(*keys, "model", "window", "fold", "day", F.col("actual").cast("bigint").alias("actual"), "prediction")
+
+
 def _scores(series: DataFrame, window: str) -> DataFrame:
     """Scores of one kind of training window, over predictions made once."""
     predictions = materialize(FC.backtest(series, TARGET, ["series"]).where(F.col("window") == window))
@@ -200,6 +231,13 @@ def intervention_path(spark: SparkSession, tables_dir: str, pre: tuple = BEFORE_
     return impact.intervention_path(_metric_series(spark, tables_dir), pre, post)
 
 
+def intervention_placebo_test(
+    spark: SparkSession, tables_dir: str, start: date = SURGE[0], first: date = date(2025, 3, 10), last: date = date(2025, 3, 31)
+) -> DataFrame:
+    """The surge week's change of each daily metric against the same change at every earlier date."""
+    return impact.placebo_test(_metric_series(spark, tables_dir), start, first, last)
+
+
 def intervention_report(spark: SparkSession, tables_dir: str, pre: tuple = BEFORE_SURGE, post: tuple = SURGE) -> DataFrame:
     """For each of the five metrics: relative change, modelled effect and
     whether its interval excludes zero."""

@@ -22,3 +22,16 @@ def test_same_result_in_any_session_zone(spark, data_dir, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == la
+
+
+def test_alerts_compare_the_same_quarter_hour_across_a_clock_change(spark, data_dir):
+    """Berlin skips an hour on 2025-03-30, which the log's wall-clock times don't."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    found = []
+    try:
+        for zone in ("UTC", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found.append(sorted(analytics.intraday_alerts(spark, f"{data_dir}/sf0.01").collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found[0] == found[1] != []
