@@ -130,6 +130,12 @@ def welch_test(values: DataFrame, by: Sequence[str] = (), value: str = "value")
             for name, agg in (("n", F.count), ("mean", F.avg), ("var", F.var_samp))
         ]
     )
+    return welch_from_moments(per, by)
+
+
+def welch_from_moments(per: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Welch's t-test from each side's count, mean and sample variance, in columns
+    ``n_``, ``mean_`` and ``var_`` followed by 'control' or 'treatment'."""
     n_c = F.coalesce(F.col("n_control"), F.lit(0)).cast("bigint")
     n_t = F.coalesce(F.col("n_treatment"), F.lit(0)).cast("bigint")
     w = welch_columns(n_c.cast("double"), F.col("mean_control"), F.col("var_control"), n_t.cast("double"), F.col("mean_treatment"), F.col("var_treatment"))
@@ -383,7 +389,8 @@ def resample_units(units: DataFrame, arms: Sequence[int], iterations: int, n: in
     """Per iteration, ``n`` units of each arm drawn uniformly without
     replacement: rows ``(iteration, exp_group, user_id, ctr)``.
 
-    Each arm's units are numbered once.  An iteration draws ``n`` distinct
+    For where the sampled users themselves are wanted; ``resampled_moments`` is
+    cheaper for tests.  Each arm's units are numbered once.  An iteration draws ``n`` distinct
     numbers and looks the units up, so the work grows with the samples and not
     with iterations x users.
 
@@ -411,10 +418,66 @@ def resample_units(units: DataFrame, arms: Sequence[int], iterations: int, n: in
     return drawn.join(picked, ["exp_group", "number"]).select("iteration", "exp_group", "user_id", "ctr")
 
 
+def resampled_moments(units: DataFrame, arms: Sequence[int], iterations: int, n: int, seed: int, bucket_units: int = 1_000_000) -> DataFrame:
+    """Per iteration and arm, what the CTRs of ``n`` units drawn uniformly without
+    replacement add up to: rows ``(iteration, exp_group, n, mean, var)``.
+
+    No sampled unit is moved.  An arm lies in hash buckets of about
+    ``bucket_units``; how many units an iteration takes from each follows the
+    hypergeometric law, which every task draws alike from the buckets' sizes,
+    and each bucket then samples its own share.
+
+    Raises ValueError when n exceeds an arm's units.  The draw depends only on
+    the seed and ``bucket_units``, never on partitioning."""
+    units = units.where(F.col("exp_group").isin(*arms)).select("exp_group", "user_id", F.col("ctr").cast("double").alias("ctr"))
+    totals = {r[0]: r[1] for r in units.groupBy("exp_group").count().collect()}
+    for a in arms:
+        if totals.get(a, 0) < n:
+            raise ValueError(f"sample size {n} exceeds the {totals.get(a, 0)} units of arm {a}")
+    buckets = max(1, -(-max(totals.values()) // bucket_units))
+    dealt = units.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
+    sizes = {a: [0] * buckets for a in arms}
+    for r in dealt.groupBy("exp_group", "bucket").count().collect():
+        sizes[r.exp_group][r.bucket] = r["count"]
+
+    def sample(bucket):
+        import numpy as np
+        import pyarrow as pa
+
+        arm, b = bucket["exp_group"][0].as_py(), bucket["bucket"][0].as_py()
+        values = bucket.sort_by([("user_id", "ascending"), ("ctr", "ascending")])["ctr"].to_numpy()
+        law = np.random.default_rng([seed, arm])
+        takes = law.multivariate_hypergeometric(sizes[arm], n, size=iterations, method="marginals")[:, b]
+        some = np.flatnonzero(takes)
+        rng = np.random.default_rng([seed, arm, b])
+        out = np.empty((5, len(some)))
+        for i, k in enumerate(takes[some].tolist()):
+            x = values[rng.choice(len(values), k, replace=False, shuffle=False)]
+            out[:, i] = k, x.mean(), ((x - x.mean()) ** 2).sum(), x.min(), x.max()
+        taken = {"n": pa.array(out[0].astype(np.int64)), **dict(zip(["mean", "squares", "lo", "hi"], out[1:]))}
+        return pa.table({"iteration": some.astype(np.int32), "exp_group": np.full(len(some), arm, np.int32), **taken})
+
+    schema = "iteration int, exp_group int, n long, mean double, squares double, lo double, hi double"
+    shares = dealt.groupBy("exp_group", "bucket").applyInArrow(sample, schema)
+    total, mean = F.sum("n"), F.sum(F.col("n") * F.col("mean")) / F.sum("n")
+    squares = F.sum(F.col("squares") + F.col("n") * F.col("mean") * F.col("mean")) - total * mean * mean
+    # Equal values have no variance, whatever rounding leaves of the sums.
+    var = F.when(F.min("lo") == F.max("hi"), 0.0).otherwise(F.greatest(squares, F.lit(0.0)) / (total - 1))
+    return shares.groupBy("iteration", "exp_group").agg(total.alias("n"), mean.alias("mean"), var.alias("var"))
+
+
 def aa_pvalues(samples: DataFrame, control: int, treatment: int) -> DataFrame:
-    """Welch's p per iteration of ``resample_units`` output, control first."""
-    vals = samples.select("iteration", side_of(control, treatment).alias("side"), F.col("ctr").alias("value"))
-    return welch_test(vals, by=["iteration"]).select(
+    """Welch's p per iteration of ``resample_units`` or ``resampled_moments``
+    output, control first."""
+    sides = ((CONTROL, control), (TREATMENT, treatment))
+    if "ctr" in samples.columns:
+        vals = samples.select("iteration", side_of(control, treatment).alias("side"), F.col("ctr").alias("value"))
+        tests = welch_test(vals, by=["iteration"])
+    else:
+        of = lambda arm, m: F.max(F.when(F.col("exp_group") == arm, F.col(m)))
+        per = samples.groupBy("iteration").agg(*[of(arm, m).alias(f"{m}_{side}") for side, arm in sides for m in ("n", "mean", "var")])
+        tests = welch_from_moments(per, ["iteration"])
+    return tests.select(
         F.col("iteration").cast("int").alias("iteration"),
         F.col("mean_control").alias(f"mean_{control}"),
         F.col("mean_treatment").alias(f"mean_{treatment}"),

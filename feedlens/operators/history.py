@@ -73,13 +73,14 @@ def _through(history: DataFrame, day: date, dimensions: Sequence[str]) -> DataFr
 def _changes(before: DataFrame, observed: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The observed days on which a user's profile differs from the one before, or
     is their first; a value that isn't known that day stays as it was."""
-    rows = before.withColumn("new", F.lit(False)).unionByName(observed.withColumn("new", F.lit(True)))
-    by_day = Window.partitionBy("user_id").orderBy("day")
-    filled = rows.select("user_id", "day", "new", *[F.last(d, ignorenulls=True).over(by_day).alias(d) for d in dimensions])
     profile = F.struct(*dimensions)
-    previous = filled.withColumn("previous", F.lag(profile).over(by_day))
+    rows = observed.join(before.select("user_id", profile.alias("before")), "user_id", "left")
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    known = [F.coalesce(F.last(d, ignorenulls=True).over(by_day), F.col("before")[d]).alias(d) for d in dimensions]
+    filled = rows.select("user_id", "day", "before", *known)
+    previous = filled.withColumn("previous", F.coalesce(F.lag(profile).over(by_day), "before"))
     changed: Column = F.col("previous").isNull() | ~F.col("previous").eqNullSafe(profile)
-    return previous.where(F.col("new") & changed).select("user_id", "day", *dimensions)
+    return previous.where(changed).select("user_id", "day", *dimensions)
 
 
 def load_profile_day(
@@ -92,10 +93,8 @@ def load_profile_day(
     loaded = parts(spark, path)
     earlier, later = [p for p in loaded if p < str(day)], [p for p in loaded if p > str(day)]
     before = _through(read_parts(spark, path, PROFILES, earlier), day - timedelta(days=1), dimensions)
-    observed = _observed(feed, messages, day, day, dimensions)
-    acting = before.join(observed.select("user_id"), "user_id", "left_semi")
     was = _through(read_parts(spark, path, PROFILES, [*earlier, str(day)]), day, dimensions) if later else None
-    write_part(_changes(acting, observed, dimensions), path, str(day))
+    write_part(_changes(before, _observed(feed, messages, day, day, dimensions), dimensions), path, str(day))
     if not later:
         return
     now = _through(read_parts(spark, path, PROFILES, [*earlier, str(day)]), day, dimensions)

@@ -184,7 +184,7 @@ def ab_test_report(
 
 def _aa_samples(spark, tables_dir, arms, iterations, sample_size, seed, start, end):
     u = _units(spark, tables_dir, start, end, arms).where(F.col("ctr").isNotNull())
-    return X.resample_units(u, arms, iterations, sample_size, seed)
+    return X.resampled_moments(u, arms, iterations, sample_size, seed)
 
 
 def aa_resampled_pvalues(

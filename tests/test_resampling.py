@@ -101,3 +101,32 @@ def test_samples_are_the_units_with_the_drawn_numbers(spark):
         for k in np.random.default_rng([13, i, a]).choice(sizes[a], 40, replace=False, shuffle=False).tolist()
     }
     assert got == want
+
+
+def test_moments_follow_the_law_of_sampling_without_replacement(spark):
+    u = _units(spark, n_per_arm=400).where(F.col("ctr").isNotNull())
+    arms = {a: [r.ctr for r in u.where(F.col("exp_group") == a).collect()] for a in (2, 3)}
+    for bucket_units in (1_000_000, 60):  # one bucket an arm, and several
+        m = X.resampled_moments(u, (2, 3), iterations=3000, n=100, seed=6, bucket_units=bucket_units)
+        again = X.resampled_moments(u.repartition(5), (2, 3), iterations=3000, n=100, seed=6, bucket_units=bucket_units)
+        assert m.exceptAll(again).count() == 0
+        spread = m.groupBy("exp_group").agg(F.count("*").alias("k"), F.min("n").alias("lo"), F.max("n").alias("hi"), F.avg("mean").alias("m"), F.var_samp("mean").alias("v"), F.avg("var").alias("var"))
+        for r in spread.collect():
+            x = arms[r.exp_group]
+            mean = sum(x) / len(x)
+            var = sum((v - mean) ** 2 for v in x) / (len(x) - 1)
+            assert (r.k, r.lo, r.hi) == (3000, 100, 100)
+            expected = var / 100 * (1 - 100 / len(x))
+            assert abs(r.m - mean) < 4 * math.sqrt(expected / 3000)
+            assert r.v == pytest.approx(expected, rel=0.12) and r.var == pytest.approx(var, rel=0.03)
+
+
+def test_moments_of_a_whole_arm_are_exact(spark):
+    """Drawing all units leaves nothing to chance; equal values have no variance."""
+    u = _units(spark, n_per_arm=50).withColumn("ctr", F.when(F.col("exp_group") == 2, F.lit(0.1)).otherwise(F.col("user_id") / 7))
+    found = {r.exp_group: r for r in X.resampled_moments(u, (2, 3), iterations=1, n=50, seed=1, bucket_units=9).collect()}
+    want = u.where("exp_group = 3").agg(F.avg("ctr").alias("mean"), F.var_samp("ctr").alias("var")).first()
+    assert found[2]["var"] == 0.0 and found[2]["mean"] == pytest.approx(0.1)
+    assert (found[3]["mean"], found[3]["var"]) == (pytest.approx(want["mean"]), pytest.approx(want["var"]))
+    with pytest.raises(ValueError, match="exceeds"):
+        X.resampled_moments(u, (2, 3), iterations=5, n=51, seed=1)
