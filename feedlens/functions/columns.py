@@ -60,31 +60,6 @@ def unsigned_xxhash64_mod(value: str | Column, modulus: int) -> Column:
     ).cast("int")
 
 
-def hash_uniform(seed: int, *cols: str | Column) -> Column:
-    """A uniform number in [0, 1) determined by the seed and the given columns.
-
-    It depends only on the row's values, never on partitioning or task order,
-    so a rerun after a lost executor reproduces it exactly."""
-    h = F.xxhash64(F.lit(int(seed)).cast("bigint"), *[col(c) for c in cols])
-    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(_TWO_POW_53)
-
-
-def poisson1(u: Column, kmax: int = 20) -> Column:
-    """Poisson(1) draw by inverting its CDF at the uniform ``u``.
-
-    Past ``kmax`` the remaining mass is below 1e-19, under the resolution of u."""
-    import math
-
-    cdf, term = 0.0, math.exp(-1.0)
-    expr = None
-    for k in range(kmax + 1):
-        cdf += term
-        term /= k + 1
-        cond = u < F.lit(cdf)
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-    return expr.otherwise(F.lit(kmax + 1))
-
-
 def seconds_of_day(ts: str | Column = "time") -> Column:
     """Seconds since midnight of a wall-clock timestamp, independent of time zones."""
     t = col(ts)

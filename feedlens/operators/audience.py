@@ -4,12 +4,14 @@ users by profile attribute."""
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import event_day, monday, ratio
+from feedlens.operators.metrics import in_days
+from feedlens.plans.workspace import materialize
 from feedlens.schemas import ATTRIBUTES
 
 GRAINS = ("day", "week", "month")
@@ -65,18 +67,54 @@ def weekly_audience(events: DataFrame, as_of: date | str) -> DataFrame:
     )
 
 
-def weekly_audience_approx(events: DataFrame, as_of: date | str, rsd: float = 0.01) -> DataFrame:
-    """The weekly audience with HyperLogLog++ estimates of the distinct users
-    in each (week, status) cell; the set of cells is exact."""
-    st = _week_statuses(events, as_of, lifecycle=False)
-    est = st.groupBy("week", "status").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("n"))
-    return est.select(
+def week_sketches(events: DataFrame, log_size: int = 16) -> DataFrame:
+    """Per Monday week a theta sketch of its users: ``(week, users)``.
+
+    A sketch keeps a uniform sample of at least 2 ** ``log_size`` users, or all
+    users if they are fewer.  Only sketches are shuffled; weeks merge the
+    sketches of their days."""
+    days = events.groupBy(event_day("time").alias("day")).agg(F.theta_sketch_agg("user_id", log_size).alias("users"))
+    return days.groupBy(monday("day").alias("week")).agg(F.theta_union_agg("users", log_size).alias("users"))
+
+
+def _estimated_statuses(sketches: DataFrame, as_of: date | str) -> DataFrame:
+    """Per week the estimated users of each status and, where the week and the one
+    before it both have users, the larger of the two audiences."""
+    before = sketches.select(F.date_add("week", 7).alias("week"), F.col("users").alias("before"))
+    size = lambda users: F.theta_sketch_estimate(users).cast("double")
+    without = lambda users, others: size(F.coalesce(F.theta_difference(users, others), users))
+    past = F.col("week") <= monday(F.lit(str(as_of)).cast("date"))
+    return sketches.join(before, "week", "full").select(
         "week",
-        "status",
-        F.when(F.col("status") == "gone", -F.col("n")).otherwise(F.col("n")).alias("num_users"),
+        F.when(F.col("users").isNotNull() & F.col("before").isNotNull(), F.greatest(size("users"), size("before"))).alias("audience"),
+        size(F.theta_intersection("users", "before")).alias("retained"),
+        without("users", "before").alias("new"),
+        F.when(past, without("before", "users")).alias("gone"),
     )
 
 
+def weekly_audience_approx(events: DataFrame, as_of: date | str, log_size: int = 16, rsd: float = 0.0125) -> DataFrame:
+    """The weekly audience with estimated user counts; the set of rows is exact.
+
+    Statuses are intersections and differences of the weeks' sketches.  A small
+    difference of large audiences leaves few sampled users, or none; weeks with a
+    status whose relative standard error could exceed ``rsd`` are counted exactly,
+    and only these weeks' users are shuffled."""
+    statuses = ("retained", "new", "gone")
+    estimates = materialize(_estimated_statuses(week_sketches(events, log_size), as_of))
+    sampled = F.least(*statuses) * F.lit(float(1 << log_size)) / F.col("audience")
+    doubtful = F.coalesce((F.col("audience") > (1 << log_size)) & (sampled < rsd**-2), F.lit(False))
+    weeks = [r.week for r in estimates.where(doubtful).select("week").collect()]
+    cells = estimates.where(~doubtful).unpivot(["week"], list(statuses), "status", "n").where("n > 0")
+    if weeks:
+        week_before = timedelta(days=7)
+        near = in_days(events, min(weeks) - week_before, max(weeks) + timedelta(days=6))
+        near = near.where(monday(event_day("time")).isin({*weeks, *(w - week_before for w in weeks)}))
+        exact = _week_statuses(near, as_of, lifecycle=False).where(F.col("week").isin(weeks))
+        cells = cells.unionByName(exact.groupBy("week", "status").agg(F.count(F.lit(1)).cast("double").alias("n")))
+    return cells.select("week", "status", F.when(F.col("status") == "gone", -F.col("n")).otherwise(F.col("n")).alias("num_users"))
+
+
 def weekly_audience_wide(audience: DataFrame) -> DataFrame:
     """One row per week, one column per status, 0 where a status has no row."""
     wide = audience.groupBy("week").pivot("status", ["new", "retained", "gone"]).agg(F.sum("num_users"))

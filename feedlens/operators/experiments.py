@@ -17,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import hash_uniform, is_like, is_view, poisson1, ratio, unsigned_xxhash64_mod
+from feedlens.functions.columns import is_like, is_view, ratio, unsigned_xxhash64_mod
 from feedlens.functions.joins import join_on_keys
 from feedlens.functions.stats import chi_squared_upper, mann_whitney_columns, normal_two_sided, student_t_two_sided, welch_columns
 from feedlens.operators.metrics import in_days
@@ -44,12 +44,38 @@ def experiment_units(
     )
 
 
+def percentiles(values: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], ranges: int = 128) -> DataFrame:
+    """Per ``keys`` group the exact percentiles of the non-NULL values, in an array
+    ``percentiles``: interpolated between sorted values at position q * (n - 1).
+
+    Equal values are counted first.  Approximate quantiles cut each group into
+    ``ranges`` that are ranked apart, so no task holds a group."""
+    keys = list(keys)
+    v = values.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"))
+    cuts = v.groupBy(*keys).agg(F.percentile_approx("_x", [i / ranges for i in range(1, ranges)], 10 * ranges).alias("_cuts"))
+    counts = join_on_keys(v.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c")), cuts, keys)
+    counts = counts.select(*keys, "_x", "_c", F.size(F.filter("_cuts", lambda cut: cut < F.col("_x"))).alias("_range"))
+    sizes = counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_size"))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(*keys, "_range", F.sum("_size").over(group).alias("_n"), F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    smaller = Window.partitionBy(*keys, "_range").orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = join_on_keys(counts.withColumn("_smaller", F.coalesce(F.sum("_c").over(smaller), F.lit(0))), sizes, [*keys, "_range"])
+    # The value at a position is the largest one with no more values below it.
+    at = lambda position: F.max(F.when(F.col("_before") + F.col("_smaller") <= position, F.col("_x")))
+    places = [F.lit(float(q)) * (F.col("_n") - 1) for q in qs]
+    found = ranked.groupBy(*keys).agg(
+        *[at(F.floor(p)).alias(f"_lo{i}") for i, p in enumerate(places)],
+        *[at(F.ceil(p)).alias(f"_hi{i}") for i, p in enumerate(places)],
+        *[F.max(p - F.floor(p)).alias(f"_part{i}") for i, p in enumerate(places)],
+    )
+    between = [F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_part{i}") for i in range(len(places))]
+    return found.select(*keys, F.array(*between).alias("percentiles"))
+
+
 def arm_summary(units: DataFrame, metric: str = "ctr") -> DataFrame:
     """Per arm: units, share of units, and over non-NULL ``metric``: n, mean,
-    sample deviation, min, interpolated quartiles and max.
-
-    Quartiles use Spark's exact ``percentile``, which keeps one count per
-    distinct value of the group rather than the values themselves."""
+    sample deviation, min, interpolated quartiles and max."""
     m = F.col(metric)
     per_arm = units.groupBy("exp_group").agg(
         F.count(F.lit(1)).alias("users"),
@@ -57,9 +83,9 @@ def arm_summary(units: DataFrame, metric: str = "ctr") -> DataFrame:
         F.avg(m).alias("mean"),
         F.stddev_samp(m).alias("sd"),
         F.min(m).alias("min"),
-        F.percentile(m, [0.25, 0.5, 0.75]).alias("qs"),
         F.max(m).alias("max"),
     )
+    per_arm = join_on_keys(per_arm, percentiles(units, ["exp_group"], metric, [0.25, 0.5, 0.75]), ["exp_group"], "left")
     total = units.agg(F.count(F.lit(1))).scalar()
     return per_arm.select(
         "exp_group",
@@ -69,9 +95,7 @@ def arm_summary(units: DataFrame, metric: str = "ctr") -> DataFrame:
         "mean",
         "sd",
         "min",
-        F.col("qs")[0].alias("q25"),
-        F.col("qs")[1].alias("median"),
-        F.col("qs")[2].alias("q75"),
+        *[F.col("percentiles")[i].alias(q) for i, q in enumerate(("q25", "median", "q75"))],
         "max",
     )
 
@@ -302,20 +326,33 @@ def linearization_sensitivity(units: DataFrame, pairs: Sequence[tuple[int, int]]
 
 
 def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 0) -> DataFrame:
-    """Per replicate and arm: sum(w*likes) / sum(w*views), w ~ Poisson(1) drawn
-    per unit and replicate from a hash of (seed, replicate, arm, user).
-
-    The replicate rows are aggregated in the stage that generates them, so
-    only replicates x arms partial sums per task are shuffled, and the result
-    does not depend on partitioning."""
-    rep = units.select(
-        "exp_group", "user_id", "likes", "views", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
+    """Per replicate and arm: sum(w*likes) / sum(w*views), w ~ Poisson(1) per unit.
+
+    The weights of n units with equal likes and views sum to a Poisson(n) draw, so
+    units are counted per (likes, views) first, and the work grows with the
+    distinct pairs.  Each pair's draws come from a hash of the seed, the arm and
+    the pair, so the result does not depend on partitioning.  Tasks return one
+    row per replicate and arm."""
+    pairs = units.groupBy("exp_group", "likes", "views").agg(F.count(F.lit(1)).alias("n"))
+    draw = F.xxhash64(F.lit(int(seed)).cast("bigint"), "exp_group", "likes", "views")
+
+    def weigh(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        sums = {}
+        for batch in batches:
+            for arm, likes, views, n, draw in zip(*(c.to_pylist() for c in batch.columns)):
+                weights = np.random.default_rng(draw % (1 << 64)).poisson(n, replicates)
+                sums[arm] = sums.get(arm, 0) + np.outer((likes, views), weights)
+        for arm, (likes, views) in sums.items():
+            arms = pa.array([arm] * replicates, pa.int32())
+            yield pa.record_batch([pa.array(np.arange(replicates, dtype=np.int32)), arms, pa.array(likes), pa.array(views)], ["replicate", "exp_group", "likes", "views"])
+
+    weighted = pairs.select("exp_group", "likes", "views", "n", draw.alias("draw")).mapInArrow(
+        weigh, "replicate int, exp_group int, likes long, views long"
     )
-    w = poisson1(hash_uniform(seed, F.col("replicate"), F.col("exp_group"), F.col("user_id")))
-    weighted = rep.select("replicate", "exp_group", (w * F.col("likes")).alias("wl"), (w * F.col("views")).alias("wv"))
-    return weighted.groupBy("replicate", "exp_group").agg(
-        ratio(F.sum("wl"), F.sum("wv")).alias("ctr")
-    ).select(F.col("replicate").cast("int").alias("replicate"), F.col("exp_group").cast("int").alias("exp_group"), "ctr")
+    return weighted.groupBy("replicate", "exp_group").agg(ratio(F.sum("likes"), F.sum("views")).alias("ctr"))
 
 
 def bootstrap_difference(replicates: DataFrame, control: int, treatment: int, level: float = 0.95) -> DataFrame:

@@ -40,6 +40,20 @@ def test_weekly_audience_keeps_rows_of_few_users(spark):
     _near(audience.weekly_audience_approx(weeks, "2025-03-20"), audience.weekly_audience(weeks, "2025-03-20"), ["week", "status"], ["num_users"])
 
 
+def test_users_are_shuffled_only_for_doubtful_weeks(spark, weeks, monkeypatch):
+    asked = []
+    exact = audience._week_statuses
+    monkeypatch.setattr(audience, "_week_statuses", lambda events, *a, **k: asked.append(events) or exact(events, *a, **k))
+    audience.weekly_audience_approx(weeks, "2025-03-20")
+    assert asked == []
+    # Made up: the next week has all but ten of the users of the one before.
+    more = weeks.unionByName(_events(spark, 60_010, 180_000, "2025-03-18 10:00:00"))
+    found = {(str(r.week), r.status): r.num_users for r in audience.weekly_audience_approx(more, "2025-03-20").collect()}
+    assert asked[0].agg(F.min("time")).first()[0].day == 12
+    assert found["2025-03-17", "gone"] == -10 and found["2025-03-17", "retained"] == 119_990
+    assert ("2025-03-17", "new") not in found and ("2025-03-24", "gone") not in found
+
+
 def test_active_user_estimates(spark, weeks):
     sent = _events(spark, 100_000, 200_000, "2025-03-12 11:00:00")
     _near(

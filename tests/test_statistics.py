@@ -6,6 +6,7 @@ import math
 import random
 import struct
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -106,6 +107,15 @@ def test_exact_quantile_index_rule(spark):
     assert X.exact_quantile(df, ["k"], "v", 0.9).first().quantile == 3.0
 
 
+@pytest.mark.parametrize("ranges", [1, 3, 128])
+def test_percentiles_interpolate_as_over_the_sorted_values(spark, ranges):
+    draw = np.random.default_rng(4)
+    groups = {None: [7.0], 1: [3.0, 3.0], 2: [*range(10)], 3: draw.exponential(size=2001), 4: [0.0] * 900 + [0.5, 1.0, 1.0]}
+    rows = [(g, float(x)) for g, xs in groups.items() for x in xs] + [(1, None), (5, None)]
+    found = X.percentiles(spark.createDataFrame(rows, "g int, x double"), ["g"], "x", [0, 0.25, 0.5, 0.9, 1], ranges)
+    assert {r.g: r.percentiles for r in found.collect()} == {g: pytest.approx(np.quantile(xs, [0, 0.25, 0.5, 0.9, 1])) for g, xs in groups.items()}
+
+
 def test_hash_buckets_match_xxhash64_seed_zero(spark):
     ids = list(range(-50, 50)) + [2**31 + 5, 2**62, -(2**63), 2**63 - 1, 123456789012]
     df = spark.createDataFrame([(i,) for i in ids], "id bigint").select("id", unsigned_xxhash64_mod("id", 50).alias("b"))
