@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 # so xxhash64(lit(SEED_ZERO_PREFIX), x) is the seed-0 xxHash64 of x.
 SEED_ZERO_PREFIX = -365884300664092260
 
-# 2**64 modulo 50 and friends are computed on the fly; 2**53 scales hashes to [0, 1).
-_TWO_POW_53 = float(2**53)
-
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators import activity, audience, drop_causes, metrics, retention, usage
+from feedlens.operators import activity, audience, churn, ctr_drivers, drop_causes, metrics, retention, usage
 from feedlens.sources import feed_actions, message_actions
 
 AS_OF = date(2025, 5, 4)
@@ -171,6 +171,18 @@ def dau_drop_causes(
     return drop_causes.drop_causes(feed_actions(spark, tables_dir), day, baseline_start, baseline_end, attributes)
 
 
+def ctr_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's CTR change against a week earlier, split by segment into mix and rate."""
+    return ctr_drivers.ctr_change_drivers(feed_actions(spark, tables_dir))
+
+
+def churn_risk_scores(
+    spark: SparkSession, tables_dir: str, weeks: tuple[date, ...] = (date(2025, 4, 21), date(2025, 4, 28)), last_day: date = AS_OF
+) -> DataFrame:
+    """Per user of the last two weeks: the probability of no activity in the next one."""
+    return churn.churn_risk(feed_actions(spark, tables_dir), message_actions(spark, tables_dir), weeks, last_day)
+
+
 def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: DAU, trailing 7-day and 30-day active users, DAU / MAU."""
     return audience.rolling_active_users(feed_actions(spark, tables_dir))

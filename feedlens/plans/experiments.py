@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import is_like, is_view, ratio
 from feedlens.operators import experiments as X
+from feedlens.operators.duration import duration_plan
 from feedlens.operators.metrics import in_days
 from feedlens.plans.workspace import materialize
 from feedlens.sources import feed_actions, message_actions
@@ -253,6 +254,11 @@ def experiment_scorecard(spark: SparkSession, tables_dir: str, start: date = AB_
     )
 
 
+def experiment_duration_plan(spark: SparkSession, tables_dir: str, start: date = AA_START, longest: int = 14) -> DataFrame:
+    """The smallest lift each metric can show after 1 to 14 days."""
+    return duration_plan(feed_actions(spark, tables_dir), message_actions(spark, tables_dir), start, longest, len(ALL_ARMS))
+
+
 def split_balance_check(spark: SparkSession, tables_dir: str, start: date = AA_START, end: date = AA_END) -> DataFrame:
     """Are the arms equally large, and alike in gender, os, source and country?"""
     feed_actions(spark, tables_dir).createOrReplaceGlobalTempView("feed_actions")
