@@ -67,7 +67,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
         F.octet_length("payload").alias("size"),
         share_of(F.col("page_id")).alias("share"),
     ).join(first, ["sha256", "share"])
-    copy = (F.col("size") >= REVISIT_BYTES) & (F.col("page_id") != F.col("keep_id"))
+    copy = (F.col("size") >= REVISIT_BYTES) & ~F.col("page_id").eqNullSafe(F.col("keep_id"))
     records = records.withColumn("refers_to", F.when(copy, F.col("keep_id")))
     records.select(
         _header(date).alias("header"), F.when(F.col("refers_to").isNull(), F.col("sha256")).alias("sha256"), "share"

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 _CONTROL = re.compile(r"<(?=\||/?s>)|\[(?=/?INST\])|\\")
 _TURN = re.compile(r"<\|turn\|>(.*?)\n(.*?)<\|end\|>\n", re.DOTALL)
 
+#: Characters of examples that a task hands on at once, about.
+BATCH_CHARS = 16 << 20
+
 
 def escape(text: str) -> str:
     """Put a backslash after each character that starts a control string, and
@@ -65,14 +68,15 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     grouped = conversations.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(F.array_sort(F.collect_list(turn)).alias("turns"))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 200):
-                rows = [
-                    {"conv_id": r["conv_id"], "example": i, "text": text, "loss_start": a, "loss_end": b}
-                    for r in batch.slice(at, 200).to_pylist()
-                    for i, (text, a, b) in enumerate(examples_of([(t["role"], t["text"]) for t in r["turns"]]))
-                ]
-                yield pa.RecordBatch.from_pylist(rows, schema)
+        rows, chars = [], 0
+        for conversation in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            for i, (text, a, b) in enumerate(examples_of([(t["role"], t["text"]) for t in conversation["turns"]])):
+                rows.append({"conv_id": conversation["conv_id"], "example": i, "text": text, "loss_start": a, "loss_end": b})
+                chars += len(text)
+                if chars >= BATCH_CHARS:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, chars = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema(
         [("conv_id", pa.int64()), ("example", pa.int32()), ("text", pa.string()), ("loss_start", pa.int64()), ("loss_end", pa.int64())]

@@ -27,8 +27,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     ``text_sha256`` of the normalised text.
 
     Null and empty texts are equal.  Rows that repeat both id and text count
-    towards the group's size and are kept or dropped together.  A row without
-    an id is never kept."""
+    towards the group's size and are kept or dropped together.  Rows without an
+    id are kept only where no equal text has one."""
     text = normalised(F.col("text"))
     rows = docs.select("doc_id", text.alias("body"), F.sha2(text, 256).alias("text_sha256"), F.xxhash64(text).alias("check"))
     groups = combine(rows, ["text_sha256", "check", "body"], "doc_id")
@@ -38,6 +38,6 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id",
         "keep_id",
         "group_size",
-        F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256",
     )

@@ -87,20 +87,10 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = TABLES, probes: int = PROBES, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """For each row of ``queries`` the ``k`` rows of ``vectors`` with the largest inner
-    product found: ``query_id``, ``rank``, ``vec_id`` and ``score``.  Both have
-    vec_id and embedding; a row is no neighbour of the row with its own id.
-
-    Unusable vectors take no part, and only vectors of equal length are compared.
-    Of equal vectors only the ``k`` + 1 with the smallest ids can be among the
-    results, so the index leaves out the others.  Full cells are cut into
-    blocks; every block meets every block of the cell's queries."""
-    same = Window.partitionBy("embedding").orderBy("vec_id")
-    index = usable(vectors).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy")
-    size = F.size("embedding").alias("dims")
-    index = stored(_with_cells(index, tables, 1).select("*", size), "vector-index")
-    asked = stored(_with_cells(usable(queries), tables, probes).select("*", size), "vector-queries")
+def _compared(index: DataFrame, asked: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """The ``k`` best rows of ``index`` for each of ``asked``, within equal ``dims`` and
+    ``cell``.  Full cells are cut into blocks; every block meets every block of
+    the cell's queries, so a query is found by several cells and blocks."""
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("dims", "cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
@@ -128,3 +118,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = T
     found = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = TABLES, probes: int = PROBES, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """For each row of ``queries`` the ``k`` rows of ``vectors`` with the largest inner
+    product found: ``query_id``, ``rank``, ``vec_id`` and ``score``.  Both have
+    vec_id and embedding; a row is no neighbour of the row with its own id.
+
+    Unusable vectors take no part, and only vectors of equal length are compared.
+    Of equal vectors only the ``k`` + 1 with the smallest ids can be among the
+    results, so the index leaves out the others.  Queries whose cells hold fewer
+    than ``k`` vectors are compared with all vectors, so a table with fewer
+    gives all of them."""
+    same = Window.partitionBy("embedding").orderBy("vec_id")
+    size = F.size("embedding").alias("dims")
+    rows = usable(vectors).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy")
+    index = stored(_with_cells(rows, tables, 1).select("*", size), "vector-index")
+    asked = stored(_with_cells(usable(queries), tables, probes).select("*", size), "vector-queries")
+    found = stored(_compared(index, asked, k, block_rows), "neighbours")
+    full = found.where(F.col("rank") == k).select("query_id")
+    short = usable(queries).join(full, F.col("vec_id") == F.col("query_id"), "left_anti")
+    if short.isEmpty():
+        return found
+    whole = lambda rows: rows.select("vec_id", "embedding", size, F.lit(0).alias("cell"))
+    return found.join(full, "query_id", "left_semi").unionByName(_compared(whole(rows), whole(short), k, block_rows)).select(found.columns)

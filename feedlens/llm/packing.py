@@ -158,24 +158,26 @@ def _pack_groups(pieces: DataFrame, groups: int, turn: int, capacity: int) -> Da
         bins[order], offsets[order] = best_fit_decreasing(length[order], capacity)
         used = np.bincount(bins, weights=length)
         settled = (used[bins] == capacity) | (len(used) == least_bins(length, capacity))
-        first = (turn << 56) + (group["part"][0].as_py() << 28)
+        first = (turn << 56) + (group["_group"][0].as_py() << 28)
         columns = {c: group[c] for c in names}
         return pa.table(columns | {"sequence_id": bins + first, "offset": offsets, "settled": settled})
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     part = F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups))
-    return pieces.withColumn("part", part).groupBy("part").applyInArrow(
+    return pieces.withColumn("_group", part).groupBy("_group").applyInArrow(
         pack, f"{schema}, sequence_id long, offset long, settled boolean"
     )
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_ROWS, turns: int = 2) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (doc_id, piece, length from
-    1 to ``capacity``; other columns are carried along).
+    1 to ``capacity``; other columns are carried along, except ``settled`` and
+    earlier values of the two).
 
     A group has about ``group_rows`` pieces however many there are, so no task
     grows with the input.  Groups above their bound exchange pieces up to
     ``turns`` times; an exchange that saves no sequence is not used."""
+    pieces = pieces.drop("sequence_id", "offset", "settled")
     names = pieces.columns
     groups = lambda n: max(1, -(-n // group_rows))
     now = stored(_pack_groups(pieces, groups(pieces.count()), 0, capacity), "packed")

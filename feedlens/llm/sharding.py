@@ -75,10 +75,11 @@ def shard_records(records: DataFrame, shards: int, folder: str | None = None, sl
     ``slot`` numbers a shard's records from 0 without gaps, by virtual slot and
     doc_id.  Maps go to ``folder``, by default a new shared folder: version 0
     before and version 1 after balancing.  The driver and each task hold one
-    row per virtual slot.  Records without an id share one slot."""
+    row per virtual slot.  Records without an id share one slot.  Columns of
+    ``records`` with the names of the added ones are replaced."""
     spark = records.sparkSession
     folder = folder or run_folder(spark, "slot-map")
-    placed = stored(records.withColumn("virtual_slot", virtual_slot(F.col("doc_id"), slots)), "records")
+    placed = stored(records.drop("shard", "slot").withColumn("virtual_slot", virtual_slot(F.col("doc_id"), slots)), "records")
     sums = placed.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
     before = first_map(shards, slots)
     store_map(spark, folder, 0, before)
@@ -87,8 +88,8 @@ def shard_records(records: DataFrame, shards: int, folder: str | None = None, sl
     counts = spark.createDataFrame([(r.virtual_slot, r.n) for r in sums], "virtual_slot int, n long")
     within = Window.partitionBy("shard").orderBy("virtual_slot")
     starts = load_map(spark, folder).join(F.broadcast(counts), "virtual_slot").select(
-        "virtual_slot", "shard", (F.sum("n").over(within) - F.col("n")).alias("before")
+        "virtual_slot", "shard", (F.sum("n").over(within) - F.col("n")).alias("_before")
     )
     number = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id")) - 1
-    numbered = placed.withColumn("number", number).join(F.broadcast(starts), "virtual_slot")
-    return numbered.withColumn("slot", F.col("before") + F.col("number")).drop("before", "number")
+    numbered = placed.withColumn("_number", number).join(F.broadcast(starts), "virtual_slot")
+    return numbered.withColumn("slot", F.col("_before") + F.col("_number")).drop("_before", "_number")

@@ -28,3 +28,11 @@ def test_repeated_rows_null_ids_and_no_rows(spark, tmp_path):
         (0, "response"), (1, "response"), (1, "response")]
     archive.write_archive(spark.createDataFrame([], schema), f"{tmp_path}/none")
     assert archive.read_pages(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_a_page_without_id_revisits_an_equal_one(spark, tmp_path):
+    """Made-up pages."""
+    pages = spark.createDataFrame([(7, "u", "x" * 2000), (None, "v", "x" * 2000), (None, "w", "y" * 2000)], "page_id long, url string, html string")
+    archive.write_archive(pages, f"{tmp_path}/a")
+    found = sorted((r.payload_bytes, r.record_type, r.refers_to or 0) for r in archive.read_pages(spark, f"{tmp_path}/a").collect())
+    assert found == [(2000, "response", 0), (2000, "response", 0), (2000, "revisit", 7)]

@@ -50,3 +50,14 @@ def test_nearest_against_brute_force(spark):
     same = found[found.query_id == 600].sort_values("rank").vec_id.tolist()
     assert same == list(range(500, 510))
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_few_candidates_are_all_returned(spark):
+    x = np.random.default_rng(5).normal(size=(16, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id < 3"), k=20).toPandas()
+    for q in range(3):
+        scores = x @ x[q]
+        order = [i for i in np.argsort(-scores) if i != q]
+        assert found[found.query_id == q].sort_values("rank").vec_id.tolist() == order
+    assert len(found) == 45

@@ -67,7 +67,7 @@ def test_exact_duplicates_of_odd_rows(spark):
     assert got[1] == (2, 2, False) and got[2] == (2, 2, True) and got[3] == (3, 1, True)
     assert got[4] == got[5] == (6, 4, False) and got[6] == (6, 4, True)
     assert got[7][2] and got[8][2]  # only A-Z are lower-cased
-    assert got[None] == (None, 1, False)
+    assert got[None] == (None, 1, True)
     assert exact_dedup.exact_duplicates(none(spark)).count() == 0
 
 

@@ -68,7 +68,7 @@ def test_rebalancing_moves_little_and_a_new_shard_takes_its_part():
 
 
 def test_shards_are_numbered_without_gaps_and_maps_are_kept(spark, tmp_path):
-    records = odd(spark).select("doc_id", F.lit(10).cast("long").alias("size"), "part")
+    records = odd(spark).select("doc_id", F.lit(10).cast("long").alias("size"), "part", *[F.lit("x").alias(c) for c in ("slot", "shard", "number", "before")])
     rows = sharding.shard_records(records, 3, f"{tmp_path}/maps").collect()
     assert len(rows) == 11
     for shard in range(3):

@@ -54,3 +54,12 @@ def test_odd_rows(spark):
     assert found[found.doc_id.isin([1, 2, 3])].length.tolist() == [1, 1, 1]
     assert found[found.doc_id == 9].length.sum() == 30_001
     assert packing.pack(packing.token_pieces(none(spark), tokenizer_path())).count() == 0
+
+
+def test_columns_of_like_names(spark):
+    pieces = spark.createDataFrame([(i, 0, 5 + i % 7, "x", i, -1, None) for i in range(40)], "doc_id long, piece int, length long, part string, offset long, sequence_id int, settled string")
+    found = packing.pack(pieces, 20).toPandas()
+    assert set(found.columns) == {"doc_id", "piece", "length", "part", "sequence_id", "offset"}
+    assert set(found.part) == {"x"} and len(found) == 40
+    for _, sequence in found.sort_values("offset").groupby("sequence_id"):
+        assert sequence.offset.tolist() == [0, *sequence.length.cumsum().tolist()[:-1]] and sequence.length.sum() <= 20
