@@ -94,7 +94,7 @@ def _without_copies(docs: list[np.ndarray]) -> list[np.ndarray]:
 
     Texts count as copies if the same eight features come first in a scrambled
     order; that holds for most pairs that differ in a few words."""
-    first = {np.sort(x * 2654435761 % (1 << 32))[:8].tobytes(): x for x in reversed(docs)}
+    first = {np.sort(x.astype(np.int64) * 2654435761 % (1 << 32))[:8].tobytes(): x for x in reversed(docs)}
     return list(first.values())[::-1]
 
 
@@ -170,7 +170,9 @@ def train(docs: DataFrame, labels: DataFrame, positives: int = POSITIVES, unlabe
     features = F.arrow_udf(extract, "array<int>")("text").alias("features")
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(sample), "doc_id")
     found = rows.select("doc_id", "positive", features).toArrow().sort_by([("doc_id", "ascending")])
-    sets = [np.asarray(x, np.int64) for x in found["features"].to_pylist()]
+    lists = found["features"].combine_chunks()
+    ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+    sets = [values[a:b] for a, b in zip(ends, ends[1:])]
     flags = found["positive"].to_pylist()
     pick = lambda flag: [x for x, y in zip(sets, flags) if y is flag]
     return fit(pick(True), pick(False), min(max(prior, 1e-3), 0.5))
