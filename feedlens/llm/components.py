@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.groups import with_least
 from feedlens.llm.storage import stored
 
 
@@ -15,16 +16,15 @@ def _ordered(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the node's smallest neighbour."""
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return _ordered(both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+    both = with_least(edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))), "u", "v", "v", "m")
+    return _ordered(both.where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie a node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _ordered(moved.unionByName(least.select("u", F.col("m").alias("v"))))
+    near = with_least(edges, "u", "v", "v", "m")
+    # The smallest neighbour's own row ties the node itself.
+    return _ordered(near.select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -33,8 +33,9 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star steps, which keep the number of edges
     from growing, until every component is one star around its smallest node.
-    The rounds grow with the logarithm of the graph's longest path.  An empty
-    edge table gives an empty result."""
+    The rounds grow with the logarithm of the graph's longest path, and the edges
+    of a node with very many are spread over tasks.  An empty edge table gives an
+    empty result."""
     edges, before = stored(_ordered(edges), "links"), None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()

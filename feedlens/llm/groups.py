@@ -34,3 +34,14 @@ def per_share(shares: Column) -> Column:
     """The shares that occur, one row each; joining on a group's key and the share
     spreads a large group over as many tasks."""
     return F.explode(F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda s: F.getbit(shares, s) == 1))
+
+
+def with_least(rows: DataFrame, key: str, value: str, row_id: str, name: str) -> DataFrame:
+    """Add ``name``, the smallest ``value`` among all rows with the same ``key``.
+
+    Both the search for it and the join back deal a key's rows into shares by
+    ``row_id``, so a key with many rows is spread over as many tasks."""
+    dealt = rows.withColumn("_share", share_of(F.col(row_id)))
+    parts = dealt.groupBy(key, "_share").agg(F.min(value).alias(name))
+    least = parts.groupBy(key).agg(F.min(name).alias(name), F.expr("bit_or(shiftleft(1L, _share))").alias("_shares"))
+    return dealt.join(least.select(key, per_share(F.col("_shares")).alias("_share"), name), [key, "_share"]).drop("_share")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import components
+from feedlens.llm.groups import per_share, share_of, with_least
 from feedlens.llm.storage import stored
 
 #: Index entries with more fingerprints than this are linked by shared masks.
@@ -104,15 +105,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, crowded: int = CROWDED) -
     ``component_id``, the smallest doc_id reachable over linked fingerprints.
 
     Documents with equal fingerprints are grouped before any comparison, so a
-    large group of copies costs one index row.  Null and empty texts have
+    large group of copies costs one index row; its rows are dealt into shares
+    wherever they are combined or joined.  Null and empty texts have
     fingerprint 0 and are linked like others; a null doc_id gets a component
     but never names one, unless no member has an id."""
-    rows = stored(fingerprints(docs, shingle), "fingerprints")
-    distinct = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    rows = stored(fingerprints(docs, shingle).withColumn("share", share_of(F.col("doc_id"))), "fingerprints")
+    parts = rows.groupBy("fp", "share").agg(F.min("doc_id").alias("first_id"))
+    distinct = parts.groupBy("fp").agg(F.min("first_id").alias("first_id"), F.expr("bit_or(shiftleft(1L, share))").alias("shares"))
     linked = components(links(distinct.select("fp"), crowded)).withColumnRenamed("node", "fp")
     own: Column = F.coalesce("component", "fp")
-    grouped = distinct.join(linked, "fp", "left").select("fp", "first_id", own.alias("component"))
-    ids = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return rows.join(grouped.join(ids, "component").select("fp", "component_id"), "fp").select(
-        "doc_id", "fp", "component_id"
-    )
+    grouped = distinct.join(linked, "fp", "left").withColumn("component", own)
+    named = with_least(grouped, "component", "first_id", "fp", "component_id")
+    groups = named.select("fp", per_share(F.col("shares")).alias("share"), "component_id")
+    return rows.join(groups, ["fp", "share"]).select("doc_id", "fp", "component_id")

@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from feedlens.llm import exact_dedup, simhash
 from feedlens.llm.components import components
@@ -75,3 +76,17 @@ def test_components_of_a_long_path(spark):
     order = np.random.default_rng(1).permutation(300).tolist()
     path = spark.createDataFrame(list(zip(order, order[1:])), "u long, v long")
     assert {(r.node, r.component) for r in components(path).collect()} == {(i, 0) for i in range(300)}
+
+
+def test_components_around_a_large_hub(spark):
+    """Most edges meet in one node, which is neither the smallest nor the largest."""
+    hub = spark.range(20_000).selectExpr("id AS u", "10000L AS v")
+    tail = spark.range(20_000, 20_010).selectExpr("id AS u", "id - 1 AS v")
+    found = components(hub.unionByName(tail))
+    assert found.agg(F.count("*"), F.min("component"), F.max("component"), F.countDistinct("node")).first() == (20_010, 0, 0, 20_010)
+
+
+def test_near_duplicates_with_one_fingerprint_on_most_rows(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "IF(id % 3 > 0, 'the same words in most rows', concat('other text ', id)) AS text")
+    found = simhash.near_duplicates(docs).where("doc_id % 3 > 0")
+    assert found.agg(F.count("*"), F.min("component_id"), F.max("component_id")).first() == (20_000, 1, 1)
