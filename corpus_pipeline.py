@@ -21,15 +21,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return docs.where(model.score(F.col("text")) < 0.5)
 
 
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without the ids of ``rows`` (doc_id, goes) whose rows all go.
+
+    An id that several rows share stays if any of them does, so no text is lost
+    for a namesake; rows without an id stay."""
+    gone = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.bool_and("goes").alias("goes")).where("goes")
+    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of equal texts, the document with the largest doc_id."""
-    return docs.join(exact_dedup.exact_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of equal texts, the document with the largest doc_id.  Rows that repeat id
+    and text stay together."""
+    return _without(docs, exact_dedup.exact_duplicates(docs).select("doc_id", (~F.col("kept")).alias("goes")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of each near-duplicate group, the document with the smallest doc_id."""
-    dropped = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, simhash.near_duplicates(docs).select("doc_id", (F.col("doc_id") != F.col("component_id")).alias("goes")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
