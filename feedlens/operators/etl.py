@@ -213,13 +213,6 @@ def dimension_slices(
     )
 
 
-def slices_for_days(
-    feed: DataFrame, messages: DataFrame, start: date | str, end: date | str, how: str = "inner"
-) -> DataFrame:
-    """Slice rows of every day in [start, end], computed from the logs."""
-    return dimension_slices(user_daily_measures(feed, messages, start, end), how=how)
-
-
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators import activity, audience, churn, ctr_drivers, drop_causes, metrics, retention, usage
+from feedlens.operators import activity, audience, churn, cohort_activity, ctr_drivers, drop_causes, metrics, retention, usage
 from feedlens.sources import feed_actions, message_actions
 
 AS_OF = date(2025, 5, 4)
@@ -193,6 +193,11 @@ def source_retention_comparison(spark: SparkSession, tables_dir: str, as_of: dat
     return retention.source_retention_comparison(feed_actions(spark, tables_dir), as_of, cohort_days)
 
 
+def audience_by_acquisition_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week: how much of its views and likes came from users who joined in each earlier week."""
+    return cohort_activity.activity_by_first_week(feed_actions(spark, tables_dir))
+
+
 def app_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's sessions over both services, split at pauses over 30 minutes."""
     return usage.app_sessions(feed_actions(spark, tables_dir), message_actions(spark, tables_dir))
