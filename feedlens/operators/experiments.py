@@ -564,19 +564,22 @@ def cuped_test(units: DataFrame, before: DataFrame, pairs: Sequence[tuple[int, i
     return welch_test(adjusted, by=by).join(spread, by)
 
 
+def with_holm(tests: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``p_adjusted``: ``p_value`` by Holm's correction for all tests of a ``by``
+    group.  Undefined p-values don't count; ``order`` settles ties."""
+    whole, rank = Window.partitionBy(*by), Window.partitionBy(*by).orderBy(F.col("p_value").asc_nulls_last(), *order)
+    step = F.least(F.lit(1.0), (F.count("p_value").over(whole) - F.row_number().over(rank) + 1) * F.col("p_value"))
+    return tests.withColumn("_s", step).withColumn("p_adjusted", F.when(F.col("p_value").isNotNull(), F.max("_s").over(rank))).drop("_s")
+
+
 def scorecard(units: DataFrame, metrics: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
     """Per pair of arms and metric: means, lift in percent, Welch's test, and the
     p-value by Holm's correction for testing all metrics of the pair."""
     long = units.unpivot(["exp_group", "user_id"], list(metrics), "metric", "v")
     labelled = label_pairs(long, pairs, F.struct("metric", F.col("v").cast("double").alias("v")))
     tests = welch_test(labelled.select("control", "treatment", "side", "value.metric", F.col("value.v").alias("value")), by=["control", "treatment", "metric"])
-    pair = Window.partitionBy("control", "treatment")
-    rank = Window.partitionBy("control", "treatment").orderBy(F.col("p_value").asc_nulls_last(), "metric")
-    step = F.least(F.lit(1.0), (F.count("p_value").over(pair) - F.row_number().over(rank) + 1) * F.col("p_value"))
     lift = F.try_divide(F.col("mean_treatment") - F.col("mean_control"), F.col("mean_control")) * 100
-    return tests.withColumn("lift_pct", lift).withColumn("_s", step).withColumn(
-        "p_adjusted", F.when(F.col("p_value").isNotNull(), F.max("_s").over(rank))
-    ).drop("_s")
+    return with_holm(tests.withColumn("lift_pct", lift), ["control", "treatment"], ["metric"])
 
 
 def split_balance(units: DataFrame, attributes: Sequence[str], arms: Sequence[int]) -> DataFrame:

@@ -12,6 +12,7 @@ from feedlens.functions.columns import is_like, is_view, ratio
 from feedlens.operators import experiments as X
 from feedlens.operators.duration import duration_plan
 from feedlens.operators.metrics import in_days
+from feedlens.operators.segment_scorecard import segment_scorecard
 from feedlens.plans.workspace import materialize
 from feedlens.sources import feed_actions, message_actions
 from feedlens.sources.views import split_units_sql
@@ -254,6 +255,14 @@ def experiment_scorecard(spark: SparkSession, tables_dir: str, start: date = AB_
     )
 
 
+def arm_segment_scorecard(spark: SparkSession, tables_dir: str, start: date = AB_START, end: date = AB_END, pairs: tuple = EXPERIMENTS) -> DataFrame:
+    """Views, likes and CTR per user, compared per pair of arms within each os, country and source."""
+    return segment_scorecard(feed_actions(spark, tables_dir), start, end, ["os", "country", "source"], pairs).select(
+        "control", "treatment", "dimension", "segment", "metric", "n_control", "n_treatment", "mean_control", "mean_treatment",
+        "lift_pct", "t", "df", "p_value", "p_adjusted",
+    )
+
+
 def experiment_duration_plan(spark: SparkSession, tables_dir: str, start: date = AA_START, longest: int = 14) -> DataFrame:
     """The smallest lift each metric can show after 1 to 14 days."""
     return duration_plan(feed_actions(spark, tables_dir), message_actions(spark, tables_dir), start, longest, len(ALL_ARMS))
