@@ -176,7 +176,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_RO
 
     A group has about ``group_rows`` pieces however many there are, so no task
     grows with the input.  Groups above their bound exchange pieces up to
-    ``turns`` times; an exchange that saves no sequence is not used."""
+    ``turns`` times; an exchange that saves no sequence is not used.  Repeated
+    rows are packed once each; an empty table gives an empty result."""
     pieces = pieces.drop("sequence_id", "offset", "settled")
     names = pieces.columns
     groups = lambda n: max(1, -(-n // group_rows))

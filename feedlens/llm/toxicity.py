@@ -151,7 +151,9 @@ def train(docs: DataFrame, labels: DataFrame, positives: int = POSITIVES, unlabe
     The sample is bounded: at most ``positives`` texts labelled toxic and
     ``unlabelled`` others with or without a label, both picked by a hash of the
     id and none of them held out.  The class prior is the share of toxic among
-    labelled texts."""
+    labelled texts.  Rows without an id are not learnt from, and near copies,
+    repeated rows among them, count once.  If either table is empty, the model
+    calls everything clean."""
     order = F.xxhash64("doc_id", F.lit(1))
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     prior = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
