@@ -36,6 +36,15 @@ def per_share(shares: Column) -> Column:
     return F.explode(F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda s: F.getbit(shares, s) == 1))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """``rows``, to be joined by shuffling both sides.
+
+    Spark estimates exploded rows by the rows before, and stored ones by their
+    compressed files.  It would therefore take large tables for small ones and
+    gather them on the driver to broadcast them."""
+    return rows.hint("merge")
+
+
 def with_least(rows: DataFrame, key: str, value: str, row_id: str, name: str) -> DataFrame:
     """Add ``name``, the smallest ``value`` among all rows with the same ``key``.
 
@@ -44,4 +53,4 @@ def with_least(rows: DataFrame, key: str, value: str, row_id: str, name: str) ->
     dealt = rows.withColumn("_share", share_of(F.col(row_id)))
     parts = dealt.groupBy(key, "_share").agg(F.min(value).alias(name))
     least = parts.groupBy(key).agg(F.min(name).alias(name), F.expr("bit_or(shiftleft(1L, _share))").alias("_shares"))
-    return dealt.join(least.select(key, per_share(F.col("_shares")).alias("_share"), name), [key, "_share"]).drop("_share")
+    return shuffled(dealt).join(least.select(key, per_share(F.col("_shares")).alias("_share"), name), [key, "_share"]).drop("_share")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import components
-from feedlens.llm.groups import per_share, share_of, with_least
+from feedlens.llm.groups import per_share, share_of, shuffled, with_least
 from feedlens.llm.storage import stored
 
 #: Index entries with more fingerprints than this are linked by shared masks.
@@ -76,7 +76,7 @@ def _pairs(members: DataFrame) -> DataFrame:
              WHEN entry >= shiftleft(32L, 32) THEN bit_count((u ^ v) & 4294967295L) = 2
              ELSE ((u ^ v) & 4294967295L) != 0 OR entry < shiftleft(1L, 32) END"""
     )
-    return a.join(b, "entry").where(near).select("u", "v")
+    return shuffled(a).join(b, "entry").where(near).select("u", "v")
 
 
 def _masked(fps: DataFrame) -> DataFrame:
@@ -88,14 +88,14 @@ def _masked(fps: DataFrame) -> DataFrame:
     masks = F.array(*(F.lit((1 << a | 1 << b) - (1 << 64 if b == 63 else 0)) for a, b in combinations(range(64), 2)))
     keys = fps.select("fp", F.posexplode(masks).alias("mask", "bits")).selectExpr("fp", "mask", "fp & ~bits AS rest")
     hubs = keys.groupBy("mask", "rest").agg(F.min("fp").alias("v"), F.count("*").alias("n")).where("n > 1")
-    return keys.join(hubs, ["mask", "rest"]).where("fp != v").select(F.col("fp").alias("u"), "v").distinct()
+    return shuffled(keys).join(hubs, ["mask", "rest"]).where("fp != v").select(F.col("fp").alias("u"), "v").distinct()
 
 
 def links(fps: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Links ``u``-``v`` that connect all distinct ``fp`` at most two bits apart."""
     index = _index(fps)
     shared = index.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(index.join(shared, "entry"), "fingerprint-index")
+    members = stored(shuffled(index).join(shared, "entry"), "fingerprint-index")
     hot = members.where(F.col("n") > crowded).select("fp").distinct()
     return _pairs(members.where(F.col("n") <= crowded)).unionByName(_masked(hot))
 

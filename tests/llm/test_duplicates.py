@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import exact_dedup, simhash
 from feedlens.llm.components import components
+from feedlens.llm.groups import with_least
 from tests.llm.rows import none, odd
 
 
@@ -46,6 +47,15 @@ def test_links_connect_what_brute_force_connects(spark):
         assert {frozenset(x) for x in found.values()} == {x for x in want if len(x) > 1}
 
 
+def test_exploded_rows_are_not_gathered_on_the_driver(spark):
+    """Spark takes them for as small as the few rows that they are made of."""
+    fps = spark.range(100).selectExpr("id AS fp")
+    plan = simhash.links(fps)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    least = with_least(fps.selectExpr("fp % 9 AS u", "fp AS v"), "u", "v", "v", "m")
+    assert "BroadcastHashJoin" not in least._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fingerprint_of_few_words():
     assert simhash.fingerprint(None) == simhash.fingerprint(b" \n") == 0
     assert simhash.fingerprint(b"A b") == simhash.xxhash.xxh64_intdigest(b"a b", 42)
