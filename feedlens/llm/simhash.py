@@ -114,7 +114,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, crowded: int = CROWDED) -
     distinct = parts.groupBy("fp").agg(F.min("first_id").alias("first_id"), F.expr("bit_or(shiftleft(1L, share))").alias("shares"))
     linked = components(links(distinct.select("fp"), crowded)).withColumnRenamed("node", "fp")
     own: Column = F.coalesce("component", "fp")
-    grouped = distinct.join(linked, "fp", "left").withColumn("component", own)
+    grouped = shuffled(distinct).join(linked, "fp", "left").withColumn("component", own)
     named = with_least(grouped, "component", "first_id", "fp", "component_id")
     groups = named.select("fp", per_share(F.col("shares")).alias("share"), "component_id")
-    return rows.join(groups, ["fp", "share"]).select("doc_id", "fp", "component_id")
+    return shuffled(rows).join(groups, ["fp", "share"]).select("doc_id", "fp", "component_id")
