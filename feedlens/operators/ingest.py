@@ -3,6 +3,8 @@ send the rest to a quarantine with the reasons they failed."""
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,22 +44,27 @@ def with_reason(rows: DataFrame, checks: list[tuple[Column, str]]) -> DataFrame:
     return rows.withColumn("reason", _reasons(checks))
 
 
-def write_checked(rows: DataFrame, checks: list[tuple[Column, str]], folder: str, slice_rows: int = 5_000_000) -> None:
+def write_checked(rows: DataFrame, checks: list[tuple[Column, str]], folder: str, slice_rows: int = 500_000) -> None:
     """Write valid rows once each to the new folder ``folder``/status=valid and every
     other row with its ``reason`` to status=invalid, both by event_date.
 
     Text is kept exactly as stored; nothing is trimmed or case-folded.  Days
     are cut into slices of about ``slice_rows`` rows by a hash of the row,
-    which keeps repeats together and gives each slice one file.  The log is
-    read once, after a count of rows per day that reads only ``time``."""
+    which keeps repeats together.  Each slice is one task's work and one file, so
+    a task's memory doesn't grow with the log.  The log is read once, after a
+    count of rows per day that reads only ``time``."""
     columns = [*rows.columns, "reason", "event_date"]
     day = event_day("time")
-    slices = rows.groupBy(day.alias("_day")).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    counts = rows.groupBy(day.alias("_day")).agg(F.ceil(F.count("*") / slice_rows).cast("int").alias("_slices")).collect()
+    firsts = [0, *accumulate(r["_slices"] for r in counts)]
+    slices = rows.sparkSession.createDataFrame(
+        [(*r, first) for r, first in zip(counts, firsts)], "_day date, _slices int, _first int"
+    )
     tagged = with_reason(rows, checks).withColumn("event_date", day)
     # One row per day, so the broadcast stays small.
     sliced = tagged.join(F.broadcast(slices), F.col("event_date").eqNullSafe(F.col("_day")))
-    sliced = sliced.select(*columns, F.pmod(F.xxhash64(*rows.columns), "_slices").alias("_slice"))
-    repeats = sliced.repartition("event_date", "_slice").groupBy(*columns, "_slice").agg(F.count("*").alias("_n"))
+    sliced = sliced.select(*columns, (F.col("_first") + F.pmod(F.xxhash64(*rows.columns), "_slices")).cast("int").alias("_slice"))
+    repeats = sliced.repartitionById(max(firsts[-1], 1), "_slice").groupBy(*columns, "_slice").agg(F.count("*").alias("_n"))
     valid = F.col("reason").isNull()
     status = F.when(valid, "valid").otherwise("invalid").alias("status")
     times = F.explode(F.sequence(F.lit(1), F.when(valid, 1).otherwise(F.col("_n")))).alias("_copy")

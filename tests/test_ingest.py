@@ -64,3 +64,14 @@ def test_message_to_oneself_is_valid(spark):
     valid, bad = _written(spark, df, ingest.message_checks())
     assert [(r.user_id, r.receiver_id) for r in valid.collect()] == [(1, 1)]
     assert sorted(r.reason for r in bad.collect()) == ["missing receiver_id", "unknown exp_group"]
+
+
+def test_each_slice_is_a_file_of_its_own(spark):
+    """However few partitions a shuffle has, no task takes several slices."""
+    rows = spark.range(4000).selectExpr(
+        "id AS user_id", "id AS post_id", "'view' AS action", "timestamp_ntz'2025-03-03 10:00:00' + make_dt_interval(int(id % 2)) AS time",
+        "0 AS gender", "30 AS age", "'Veloria' AS country", "'Ambergate' AS city", "'iOS' AS os", "'ads' AS source", "1 AS exp_group",
+    )
+    valid, _ = _written(spark, rows, ingest.feed_checks(), slice_rows=100)
+    files = [r["count"] for r in valid.groupBy("_metadata.file_path").count().collect()]
+    assert len(files) == 40 and sum(files) == 4000 and max(files) < 200
