@@ -34,6 +34,8 @@ TREND_SPECS = [
     (6, "loglinear", ("dau", "anomaly")),
 ]
 DAMPING = 0.8
+#: Training rows that one task fits models to.
+FIT_ROWS = 5000
 Z95 = 1.959963984540054
 
 FIT_FIELDS = [
@@ -240,8 +242,9 @@ def fit_trend_models(
     schema = T.StructType(key_fields + FIT_FIELDS)
     # One group per series, fitting every spec in the same call: a series is
     # shipped to Python once, however many models it gets.
-    # Fitting takes long for so few rows, so the groups are dealt to all tasks.
-    tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Fitting takes long for so few rows, so the groups are dealt to all tasks,
+    # and to more if there are many series.
+    tasks = max(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // FIT_ROWS + 1)
     return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(_fit_group_function(key_fields, phi, specs), schema)
 
 

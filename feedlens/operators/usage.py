@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import event_day, is_like, is_view, monday, seconds_of_day, window_start
+from feedlens.functions.spread import spread
 from feedlens.operators.metrics import in_days
 
 QUARTER = 15 * 60
@@ -19,19 +20,19 @@ def app_sessions(feed: DataFrame, messages: DataFrame, pause_minutes: int = 30)
     """Per user and session: its first and last time and its rows in each log.
 
     A session ends where the user pauses for more than ``pause_minutes``;
-    receiving a message is not activity.  Rows of the same second are combined
-    first, so a user's window holds moments, not rows."""
+    receiving a message is not activity.  Rows of the same moment share a
+    session, in whichever order they come.  Users are dealt to more tasks the
+    longer the logs are, so a task's memory doesn't grow with them."""
     rows = feed.select("user_id", "time", F.lit(1).alias("f")).unionByName(messages.select("user_id", "time", F.lit(0).alias("f")))
-    moments = rows.groupBy("user_id", "time").agg(F.sum("f").alias("f"), F.count(F.lit(1)).alias("n"))
     order = Window.partitionBy("user_id").orderBy("time")
     pause = F.lit(timedelta(minutes=pause_minutes))
     starts = F.coalesce(F.col("time") - F.lag("time").over(order) > pause, F.lit(True)).cast("int")
-    marked = moments.withColumn("s", starts).withColumn("session", F.sum("s").over(order))
+    marked = spread(rows, "user_id").withColumn("s", starts).withColumn("session", F.sum("s").over(order))
     return marked.groupBy("user_id", "session").agg(
         F.min("time").alias("session_start"),
         F.max("time").alias("session_end"),
         F.sum("f").alias("feed_actions"),
-        (F.sum("n") - F.sum("f")).alias("messages"),
+        F.count_if(F.col("f") == 0).alias("messages"),
     ).drop("session")
 
 

@@ -153,12 +153,14 @@ def segment_forecast_backtests(spark: SparkSession, tables_dir: str, folder: str
     """Backtest predictions of the six trend models for the total activity of every
     (country, os) segment.
 
-    ``folder``, by default a fresh run folder, also gets each segment's ``scores``
+    ``folder``, by default a fresh run folder, also gets the ``series``, each segment's ``scores``
     (MAE, MSE, sMAPE, wMAPE, MAPE, RMSSE over rolling backtests) and its
     ``best_models``, the lowest model number winning a tie."""
     keys = ["country", "os"]
-    series = materialize(_scoped(spark, tables_dir).where("scope = 'segment'").drop("scope"))
     folder = folder or run_folder(spark, "segment_backtests")
+    series = _scoped(spark, tables_dir).where("scope = 'segment'").drop("scope")
+    series.write.parquet(f"{folder}/series")
+    series = spark.read.schema(series.schema).parquet(f"{folder}/series")
     predictions = FC.backtest(series, TARGET, keys, specs=SEGMENT_SPECS)
     predictions.write.parquet(f"{folder}/predictions")
     predictions = spark.read.schema(predictions.schema).parquet(f"{folder}/predictions")

@@ -133,3 +133,10 @@ def test_scoped_series_match_the_app_and_its_segments(spark, data_dir):
     for country, os in [*sorted(segments, key=str)[:2], *[s for s in segments if s[1] is None][:1]]:
         own = [df.where(F.col("country").eqNullSafe(country) & F.col("os").eqNullSafe(os)) for df in (feed, sent)]
         assert series(r for r in rows if (r.scope, r.country, r.os) == ("segment", country, os)) == series(FC.activity_series(*own, *span).collect())
+
+
+def test_many_series_are_fitted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(FC, "FIT_ROWS", 10)
+    series = spark.range(200).selectExpr("id % 20 AS k", "date_add(date'2025-03-03', int(id div 20)) AS day", "id AS y0")
+    fits = FC.fit_trend_models(series, ["k"], "y0", [(1, "linear", ())])
+    assert fits.rdd.getNumPartitions() == 21 and fits.count() == 20

@@ -75,3 +75,12 @@ def test_each_slice_is_a_file_of_its_own(spark):
     valid, _ = _written(spark, rows, ingest.feed_checks(), slice_rows=100)
     files = [r["count"] for r in valid.groupBy("_metadata.file_path").count().collect()]
     assert len(files) == 40 and sum(files) == 4000 and max(files) < 200
+
+
+def test_message_slices_are_files_of_their_own(spark):
+    rows = spark.range(1000).selectExpr(
+        "id AS user_id", "id AS receiver_id", "timestamp_ntz'2025-03-03 10:00:00' AS time", "0 AS gender", "30 AS age",
+        "'Veloria' AS country", "'Ambergate' AS city", "'iOS' AS os", "'ads' AS source", "1 AS exp_group",
+    )
+    valid, _ = _written(spark, rows, ingest.message_checks(), slice_rows=50)
+    assert valid.select("_metadata.file_path").distinct().count() == 20 and valid.count() == 1000
