@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import event_day
+from feedlens.functions.spread import small_scans
 
 ARMS = (0, 1, 2, 3)
+#: Most of a log's file that one task reads and deals to slices.
+SCAN_SIZE = "16m"
 
 
 def _reasons(checks: list[tuple[Column, str]]) -> Column:
@@ -68,4 +71,5 @@ def write_checked(rows: DataFrame, checks: list[tuple[Column, str]], folder: str
     valid = F.col("reason").isNull()
     status = F.when(valid, "valid").otherwise("invalid").alias("status")
     times = F.explode(F.sequence(F.lit(1), F.when(valid, 1).otherwise(F.col("_n")))).alias("_copy")
-    repeats.select(*columns, status, times).drop("_copy").write.partitionBy("status", "event_date").parquet(folder)
+    with small_scans(rows.sparkSession, SCAN_SIZE):
+        repeats.select(*columns, status, times).drop("_copy").write.partitionBy("status", "event_date").parquet(folder)

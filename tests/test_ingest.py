@@ -84,3 +84,22 @@ def test_message_slices_are_files_of_their_own(spark):
     )
     valid, _ = _written(spark, rows, ingest.message_checks(), slice_rows=50)
     assert valid.select("_metadata.file_path").distinct().count() == 20 and valid.count() == 1000
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "SCAN_SIZE", "20k")
+    rows = spark.range(0, 20_000, 1, 1).selectExpr(
+        "id AS user_id", "xxhash64(id) AS receiver_id", "timestamp_ntz'2025-03-03 10:00:00' AS time", "0 AS gender", "30 AS age",
+        "'Veloria' AS country", "'Ambergate' AS city", "'iOS' AS os", "'ads' AS source", "1 AS exp_group",
+    )
+    rows.write.parquet(f"{tmp_path}/log")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.sparkContext.setJobGroup("small scans", "ingest")
+    try:
+        valid, _ = _written(spark, spark.read.parquet(f"{tmp_path}/log"), ingest.message_checks())
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("small scans") for s in status.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) >= 5
+    assert valid.count() == 20_000 and spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
